@@ -190,3 +190,89 @@ def feed_watermarks(spark: SparkSession, feed_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- quality ----------------------------------------------------------------
+
+def _layer_table(spark: SparkSession, feed_dir: str, layer: str, dataset: str) -> DataFrame:
+    builders = {
+        ("bronze", "claims"): bronze_claims,
+        ("bronze", "members"): bronze_members,
+        ("bronze", "providers"): bronze_providers,
+        ("silver", "member_claims"): member_claims,
+        ("silver", "claim_quality_metrics"): claim_quality_metrics,
+        ("gold", "monthly_cost_by_plan_state"): monthly_cost,
+        ("gold", "provider_specialty_summary"): provider_specialty,
+    }
+    return builders[(layer, dataset)](spark, feed_dir)
+
+
+def quality_report(spark: SparkSession, feed_dir: str, layer: str, dataset: str) -> DataFrame:
+    """Each check of a table's suite with its failure count, over the whole table."""
+    from tidemark.operators.checks import evaluate
+    from tidemark.plans.quality import suite_for
+
+    return evaluate(_layer_table(spark, feed_dir, layer, dataset), suite_for(layer, dataset))
+
+
+def quality_bronze_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The bronze claims suite over the whole bronze claims table."""
+    return quality_report(spark, feed_dir, "bronze", "claims")
+
+
+def quality_bronze_members(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The bronze members suite over the whole bronze members table."""
+    return quality_report(spark, feed_dir, "bronze", "members")
+
+
+def quality_bronze_providers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The bronze providers suite over the whole bronze providers table."""
+    return quality_report(spark, feed_dir, "bronze", "providers")
+
+
+def quality_silver_member_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The silver member_claims suite (the only test for orphan claims)."""
+    return quality_report(spark, feed_dir, "silver", "member_claims")
+
+
+def quality_silver_claim_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The silver claim metrics suite."""
+    return quality_report(spark, feed_dir, "silver", "claim_quality_metrics")
+
+
+def quality_gold_monthly_cost(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The gold monthly cost suite."""
+    return quality_report(spark, feed_dir, "gold", "monthly_cost_by_plan_state")
+
+
+def quality_gold_provider_specialty(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The gold provider specialty suite."""
+    return quality_report(spark, feed_dir, "gold", "provider_specialty_summary")
+
+
+def quality_gate(
+    spark: SparkSession,
+    feed_dir: str,
+    layer: str = "silver",
+    fail_on_error: bool = False,
+    enabled: bool = True,
+    results_dir: str | None = None,
+) -> DataFrame:
+    """Validate every table of ``layer``, store each report, then decide.
+
+    With ``fail_on_error`` the call raises one error naming every failed
+    ``layer.dataset`` and its failed check types, after all reports are
+    stored; otherwise failures are logged and returned as verdict rows.
+    """
+    from tidemark.operators.checks import run_gate
+    from tidemark.plans.quality import LAYER_TABLES, suite_for
+
+    if results_dir is None:
+        from tidemark.session import work_dir
+
+        results_dir = work_dir(spark, "quality")
+    tables = [
+        (suite_for(layer, ds), _layer_table(spark, feed_dir, layer, ds))
+        for ds in LAYER_TABLES[layer]
+    ]
+    return run_gate(spark, tables, results_dir, fail_on_error=fail_on_error, enabled=enabled)
