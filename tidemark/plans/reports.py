@@ -276,3 +276,102 @@ def quality_gate(
         for ds in LAYER_TABLES[layer]
     ]
     return run_gate(spark, tables, results_dir, fail_on_error=fail_on_error, enabled=enabled)
+
+
+# --- analytics over silver --------------------------------------------------
+
+def _analytics():
+    from tidemark.plans import analytics
+
+    return analytics
+
+
+def orphan_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Enriched claims whose member or provider is unknown to bronze."""
+    return _analytics().orphan_claims(
+        member_claims(spark, feed_dir), bronze_members(spark, feed_dir), bronze_providers(spark, feed_dir)
+    )
+
+
+def out_of_state_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of claims per month and plan treated out of the member's state."""
+    return _analytics().out_of_state_claims(member_claims(spark, feed_dir))
+
+
+def member_year_to_date_paid(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Running year-to-date paid amount of each member, claim by claim."""
+    return _analytics().member_year_to_date_paid(member_claims(spark, feed_dir))
+
+
+def top_members_by_paid(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top ten members by paid amount per service year and plan."""
+    return _analytics().top_members_by_paid(member_claims(spark, feed_dir))
+
+
+def top_diagnoses_by_paid(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top ten diagnosis codes by paid amount per service year."""
+    return _analytics().top_diagnoses_by_paid(member_claims(spark, feed_dir))
+
+
+def provider_denial_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Denial rate and denied billed amount of each provider."""
+    return _analytics().provider_denial_rates(member_claims(spark, feed_dir))
+
+
+def suspected_duplicate_billing(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Claims with different ids billing the same member, provider, day, procedure, amount."""
+    return _analytics().suspected_duplicate_billing(member_claims(spark, feed_dir))
+
+
+def paid_outliers_by_procedure(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Paid claims far above the usual amount for their procedure."""
+    return _analytics().paid_outliers_by_procedure(member_claims(spark, feed_dir))
+
+
+def plan_state_cost_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Month-over-month change of paid cost per plan and member state."""
+    return _analytics().plan_state_cost_trend(monthly_cost(spark, feed_dir))
+
+
+def claim_lag_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Claims per service month by days from service to first receipt."""
+    from tidemark.sources.feeds import read_feed
+
+    return _analytics().claim_lag_profile(
+        member_claims(spark, feed_dir), read_feed(spark, feed_dir, CLAIMS)
+    )
+
+
+# Salt used when the session does not provide one under this setting.  Set a
+# secret value in production; the salt is never written to any output.
+MASK_SALT_SETTING = "spark.tidemark.mask.salt"
+
+
+def mask_member_claims(spark: SparkSession, feed_dir: str, salt: str | None = None) -> DataFrame:
+    """Enriched claims shareable without member-identifying fields."""
+    if salt is None:
+        salt = spark.conf.get(MASK_SALT_SETTING, "tidemark-default-salt")
+    return _analytics().mask_member_claims(member_claims(spark, feed_dir), salt)
+
+
+def approx_distinct_members_by_plan_state(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly cost groups with estimated distinct member and provider counts."""
+    return _analytics().approx_distinct_members_by_plan_state(member_claims(spark, feed_dir))
+
+
+def paid_quantiles_by_specialty(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate paid quantiles per provider specialty."""
+    return _analytics().paid_quantiles_by_specialty(member_claims(spark, feed_dir))
+
+
+def audit_sample_by_provider(spark: SparkSession, feed_dir: str, seed: int = 20240101) -> DataFrame:
+    """A reproducible one-percent audit sample of each provider's claims."""
+    return _analytics().audit_sample_by_provider(member_claims(spark, feed_dir), seed)
+
+
+def member_provider_components(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Networks of members and providers linked by shared claims."""
+    from tidemark.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return _analytics().member_provider_components(member_claims(spark, feed_dir))
