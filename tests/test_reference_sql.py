@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duckdb_frame
 from tidemark.plans import reference_sql as R
-from tidemark.plans import reports
+from tidemark.plans import reports, warehouse
 
 CASES = {
     "bronze_claims": (reports.bronze_claims, R.BRONZE_CLAIMS),
@@ -20,6 +20,13 @@ CASES = {
     "profile_claims": (reports.profile_claims, R.PROFILE_CLAIMS),
     "rejected_claims": (reports.rejected_claims, R.REJECTED_CLAIMS),
     "feed_watermarks": (reports.feed_watermarks, R.FEED_WATERMARKS),
+    "sql_member_claims": (warehouse.sql_member_claims, R.SQL_MEMBER_CLAIMS),
+    "sql_monthly_cost": (warehouse.sql_monthly_cost, R.SQL_MONTHLY_COST),
+    "profile_members": (reports.profile_members, R.PROFILE_MEMBERS),
+    "profile_providers": (reports.profile_providers, R.PROFILE_PROVIDERS),
+    "orphan_claims": (reports.orphan_claims, R.ORPHAN_CLAIMS),
+    "provider_denial_rates": (reports.provider_denial_rates, R.PROVIDER_DENIAL_RATES),
+    "out_of_state_claims": (reports.out_of_state_claims, R.OUT_OF_STATE_CLAIMS),
 }
 
 

@@ -222,3 +222,62 @@ UNION ALL
 SELECT 'members', count(DISTINCT source_file), count(*), max(received_at) FROM member_feed
 UNION ALL
 SELECT 'providers', count(DISTINCT source_file), count(*), max(received_at) FROM provider_feed"""
+
+SQL_MEMBER_CLAIMS = WITH_MEMBER_CLAIMS + """
+SELECT * REPLACE (CAST(claim_month AS TIMESTAMPTZ) AS claim_month) FROM member_claims"""
+
+SQL_CLAIM_QUALITY_METRICS = CLAIM_QUALITY_METRICS
+
+SQL_MONTHLY_COST = (
+    "WITH report AS (" + MONTHLY_COST.replace("WITH ", "WITH ", 1) + ")\n"
+    "SELECT claim_month, plan_id, member_state, total_claims, distinct_members, "
+    "distinct_providers, total_billed_amount, total_paid_amount, average_paid_amount, "
+    "paid_to_billed_ratio, source_max_last_touched_at FROM report"
+)
+
+SQL_PROVIDER_SUMMARY = PROVIDER_SPECIALTY
+
+PROFILE_MEMBERS = "WITH " + _bronze_ctes(MEMBERS, "bronze_members") + """
+SELECT plan_id, count(*) AS member_count,
+       sum(CASE WHEN member_id IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_member_id_count,
+       sum(CASE WHEN full_name IS NULL OR trim(full_name) = '' THEN 1 ELSE 0 END)::BIGINT
+         AS missing_full_name_count,
+       sum(CASE WHEN date_of_birth IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_date_of_birth_count,
+       sum(CASE WHEN state IS NULL OR trim(state) = '' THEN 1 ELSE 0 END)::BIGINT AS missing_state_count
+FROM bronze_members GROUP BY plan_id"""
+
+PROFILE_PROVIDERS = "WITH " + _bronze_ctes(PROVIDERS, "bronze_providers") + """
+SELECT specialty, count(*) AS provider_count,
+       sum(CASE WHEN provider_id IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_provider_id_count,
+       sum(CASE WHEN provider_name IS NULL OR trim(provider_name) = '' THEN 1 ELSE 0 END)::BIGINT
+         AS missing_provider_name_count,
+       sum(CASE WHEN npi IS NULL OR trim(npi) = '' THEN 1 ELSE 0 END)::BIGINT AS missing_npi_count,
+       sum(CASE WHEN state IS NULL OR trim(state) = '' THEN 1 ELSE 0 END)::BIGINT AS missing_state_count
+FROM bronze_providers GROUP BY specialty"""
+
+ORPHAN_CLAIMS = WITH_MEMBER_CLAIMS + """
+SELECT mc.claim_id, mc.member_id, mc.provider_id, mc.claim_month,
+       NOT EXISTS (SELECT 1 FROM bronze_members m WHERE m.member_id = mc.member_id) AS missing_member,
+       NOT EXISTS (SELECT 1 FROM bronze_providers p WHERE p.provider_id = mc.provider_id)
+         AS missing_provider
+FROM member_claims mc
+WHERE NOT EXISTS (SELECT 1 FROM bronze_members m WHERE m.member_id = mc.member_id)
+   OR NOT EXISTS (SELECT 1 FROM bronze_providers p WHERE p.provider_id = mc.provider_id)"""
+
+PROVIDER_DENIAL_RATES = WITH_MEMBER_CLAIMS + f"""
+SELECT provider_id, max(provider_specialty) AS provider_specialty, count(*) AS total_claims,
+       sum(CASE WHEN claim_status = 'DENIED' THEN 1 ELSE 0 END)::BIGINT AS denied_claims,
+       {_half_up("sum(CASE WHEN claim_status = 'DENIED' THEN 1 ELSE 0 END)", 'count(*)', 4)}
+         AS denial_rate,
+       coalesce(sum(CASE WHEN claim_status = 'DENIED' THEN {_cents('billed_amount')} END), 0)::DOUBLE / 100
+         AS denied_billed_amount
+FROM member_claims GROUP BY provider_id"""
+
+OUT_OF_STATE_CLAIMS = WITH_MEMBER_CLAIMS + f"""
+SELECT claim_month, plan_id, count(*) AS total_claims,
+       sum(CASE WHEN member_state <> provider_state THEN 1 ELSE 0 END)::BIGINT AS out_of_state_claims,
+       coalesce(sum(CASE WHEN member_state <> provider_state THEN {_cents('paid_amount')} END), 0)::DOUBLE
+         / 100 AS out_of_state_paid_amount,
+       {_half_up('sum(CASE WHEN member_state <> provider_state THEN 1 ELSE 0 END)', 'count(*)', 4)}
+         AS out_of_state_share
+FROM member_claims GROUP BY claim_month, plan_id"""
