@@ -27,6 +27,12 @@ CASES = {
     "orphan_claims": (reports.orphan_claims, R.ORPHAN_CLAIMS),
     "provider_denial_rates": (reports.provider_denial_rates, R.PROVIDER_DENIAL_RATES),
     "out_of_state_claims": (reports.out_of_state_claims, R.OUT_OF_STATE_CLAIMS),
+    "top_members_by_paid": (reports.top_members_by_paid, R.TOP_MEMBERS_BY_PAID),
+    "top_diagnoses_by_paid": (reports.top_diagnoses_by_paid, R.TOP_DIAGNOSES_BY_PAID),
+    "monthly_cost_rollup": (reports.monthly_cost_rollup, R.MONTHLY_COST_ROLLUP),
+    "member_year_to_date_paid": (reports.member_year_to_date_paid, R.MEMBER_YEAR_TO_DATE_PAID),
+    "suspected_duplicate_billing": (reports.suspected_duplicate_billing, R.SUSPECTED_DUPLICATE_BILLING),
+    "claim_lag_profile": (reports.claim_lag_profile, R.CLAIM_LAG_PROFILE),
 }
 
 

@@ -281,3 +281,81 @@ SELECT claim_month, plan_id, count(*) AS total_claims,
        {_half_up('sum(CASE WHEN member_state <> provider_state THEN 1 ELSE 0 END)', 'count(*)', 4)}
          AS out_of_state_share
 FROM member_claims GROUP BY claim_month, plan_id"""
+
+TOP_MEMBERS_BY_PAID = WITH_MEMBER_CLAIMS + f"""
+, per_member AS (
+  SELECT year(service_date)::INTEGER AS service_year, plan_id, member_id,
+         coalesce(sum({_cents('paid_amount')}), 0) AS paid_c, count(*) AS claim_count
+  FROM member_claims WHERE service_date IS NOT NULL
+  GROUP BY year(service_date), plan_id, member_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY service_year, plan_id
+                               ORDER BY paid_c DESC, member_id ASC) AS rank
+  FROM per_member
+)
+SELECT service_year, plan_id, rank::INTEGER AS rank, member_id,
+       paid_c::DOUBLE / 100 AS total_paid_amount, claim_count
+FROM ranked WHERE rank <= 10"""
+
+TOP_DIAGNOSES_BY_PAID = WITH_MEMBER_CLAIMS + f"""
+, per_code AS (
+  SELECT year(service_date)::INTEGER AS service_year, upper(trim(diagnosis_code)) AS diagnosis_code,
+         coalesce(sum({_cents('paid_amount')}), 0) AS paid_c, count(*) AS claim_count
+  FROM member_claims WHERE service_date IS NOT NULL AND diagnosis_code IS NOT NULL
+  GROUP BY year(service_date), upper(trim(diagnosis_code))
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY service_year
+                               ORDER BY paid_c DESC, diagnosis_code ASC) AS rank
+  FROM per_code
+)
+SELECT service_year, rank::INTEGER AS rank, diagnosis_code,
+       paid_c::DOUBLE / 100 AS total_paid_amount, claim_count
+FROM ranked WHERE rank <= 10"""
+
+MONTHLY_COST_ROLLUP = WITH_MEMBER_CLAIMS + f"""
+SELECT CASE GROUPING(claim_month, plan_id, member_state)
+         WHEN 0 THEN 'month_plan_state' WHEN 1 THEN 'month_plan'
+         WHEN 3 THEN 'month' ELSE 'all' END AS grouping_level,
+       claim_month, plan_id, member_state, count(*) AS total_claims,
+       count(DISTINCT member_id) AS distinct_members,
+       count(DISTINCT provider_id) AS distinct_providers,
+       sum({_cents('billed_amount')})::DOUBLE / 100 AS total_billed_amount,
+       sum({_cents('paid_amount')})::DOUBLE / 100 AS total_paid_amount
+FROM member_claims
+GROUP BY ROLLUP (claim_month, plan_id, member_state)"""
+
+MEMBER_YEAR_TO_DATE_PAID = WITH_MEMBER_CLAIMS + f"""
+SELECT claim_id, member_id, year(service_date)::INTEGER AS service_year, service_date, paid_amount,
+       coalesce(sum({_cents('paid_amount')}) OVER (
+         PARTITION BY member_id, year(service_date) ORDER BY service_date, claim_id
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)::DOUBLE / 100 AS ytd_paid_amount
+FROM member_claims WHERE service_date IS NOT NULL"""
+
+SUSPECTED_DUPLICATE_BILLING = WITH_MEMBER_CLAIMS + """
+, grouped AS (
+  SELECT claim_id, member_id, provider_id, service_date, procedure_code, billed_amount,
+         count(*) OVER (PARTITION BY member_id, provider_id, service_date, procedure_code,
+                        billed_amount) AS group_size
+  FROM member_claims
+  WHERE service_date IS NOT NULL AND procedure_code IS NOT NULL AND billed_amount IS NOT NULL
+)
+SELECT * FROM grouped WHERE group_size >= 2"""
+
+CLAIM_LAG_PROFILE = WITH_MEMBER_CLAIMS + f"""
+, first_seen AS (
+  SELECT claim_id, min(received_at) AS first_received FROM claim_feed
+  WHERE claim_id IS NOT NULL GROUP BY claim_id
+), lagged AS (
+  SELECT mc.claim_month, mc.paid_amount,
+         date_diff('day', mc.service_date,
+                   CAST(timezone('UTC', f.first_received) AS DATE)) AS lag_days
+  FROM member_claims mc LEFT JOIN first_seen f ON mc.claim_id = f.claim_id
+  WHERE mc.service_date IS NOT NULL
+)
+SELECT claim_month,
+       CASE WHEN lag_days < 0 THEN 'negative' WHEN lag_days <= 30 THEN '0-30'
+            WHEN lag_days <= 90 THEN '31-90' WHEN lag_days <= 180 THEN '91-180'
+            WHEN lag_days <= 365 THEN '181-365' ELSE '366+' END AS lag_bucket,
+       count(*) AS claim_count,
+       sum({_cents('paid_amount')})::DOUBLE / 100 AS total_paid_amount
+FROM lagged GROUP BY 1, 2"""
