@@ -104,3 +104,89 @@ def test_fingerprint_format(spark):
         hashlib.sha256(b"b||0.5||x").hexdigest(),
     ]
     assert got == want
+
+
+def simulate_events(rows, spec):
+    """Per (key, batch) outcomes, applied one batch at a time."""
+    cols = spec.columns
+    batches = defaultdict(list)
+    for r in rows:
+        batches[r["received_at"]].append(r)
+    stored = {}
+    events = []
+    for at in sorted(batches):
+        by_key = defaultdict(lambda: defaultdict(int))
+        contents = {}
+        for r in batches[at]:
+            if r[spec.key] is None:
+                continue
+            h = hashlib.sha256("||".join(_text(r[c]) for c in cols).encode()).hexdigest()
+            by_key[r[spec.key]][h] += 1
+            contents[h] = r
+        for key, hashes in by_key.items():
+            if len(hashes) > 1:
+                events.append((key, at, "quarantined", None, len(hashes), sum(hashes.values())))
+                continue
+            (h, n), = hashes.items()
+            prev = stored.get(key)
+            if prev is None:
+                events.append((key, at, "insert", h, None, n, contents[h]))
+            elif prev != h:
+                events.append((key, at, "update", h, prev, n, contents[h]))
+            else:
+                events.append((key, at, "unchanged", h, prev, n))
+            stored[key] = h
+    return events
+
+
+def _odd_rows(spec):
+    rows = pq.read_table(f"{data_dir('odd')}/{spec.feed_table}.parquet").to_pylist()
+    for r in rows:
+        r["received_at"] = r["received_at"].replace(tzinfo=None)
+    return rows
+
+
+def test_change_feed_history_and_conflicts_match_simulation(spark):
+    from tidemark.plans import reports
+
+    folder = data_dir("odd")
+    events = simulate_events(_odd_rows(CLAIMS), CLAIMS)
+    want_feed = {(e[0], e[1], e[2], e[3], e[4]) for e in events if e[2] in ("insert", "update")}
+    got_feed = {tuple(r) for r in reports.claim_change_feed(spark, folder).collect()}
+    assert got_feed == want_feed
+
+    want_conflicts = {("claims", e[0], e[1], e[5], e[4]) for e in events if e[2] == "quarantined"}
+    got_conflicts = {
+        tuple(r) for r in reports.conflicting_duplicates(spark, folder).where("feed = 'claims'").collect()
+    }
+    assert got_conflicts == want_conflicts
+
+    m_events = [e for e in simulate_events(_odd_rows(MEMBERS), MEMBERS) if e[2] in ("insert", "update")]
+    by_key = defaultdict(list)
+    for e in m_events:
+        by_key[e[0]].append(e)
+    want_hist = set()
+    for key, evs in by_key.items():
+        evs.sort(key=lambda e: e[1])
+        for i, e in enumerate(evs):
+            valid_to = evs[i + 1][1] if i + 1 < len(evs) else None
+            content = tuple(e[6][c] for c in MEMBERS.columns)
+            want_hist.add(content + (e[3], e[1], valid_to, valid_to is None))
+    got_hist = {tuple(r) for r in reports.member_history(spark, folder).collect()}
+    assert got_hist == want_hist
+
+
+def test_file_audit_outcomes_add_up(spark):
+    from tidemark.plans.history import file_load_audit
+
+    folder = data_dir("odd")
+    events = simulate_events(_odd_rows(CLAIMS), CLAIMS)
+    per_batch = defaultdict(lambda: defaultdict(int))
+    for e in events:
+        per_batch[e[1]][e[2]] += 1
+    for r in file_load_audit(spark, folder).collect():
+        counts = per_batch[r["received_at"]]
+        assert r["inserted_count"] == counts["insert"]
+        assert r["updated_count"] == counts["update"]
+        assert r["unchanged_count"] == counts["unchanged"]
+        assert r["quarantined_count"] == counts["quarantined"]
