@@ -144,3 +144,12 @@ def rollup_summary(
                  else level.when(gid == code, F.lit(label)))
     grouped = df.rollup(*keys).agg(level.alias(level_column), *partials)
     return grouped.select(level_column, *keys, *[m.final.alias(m.name) for m in measures])
+
+
+def ordered_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort a summary for presentation: ascending by its keys, NULL groups first.
+
+    Only for display or export; stored tables are not sorted (a global sort is
+    a range shuffle the writers do not need).
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
