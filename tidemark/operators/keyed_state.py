@@ -109,12 +109,13 @@ def classify_batches(
     by_key = Window.partitionBy(*_identity_cols(key))
     in_order = by_key.orderBy("batch_at", "record_hash", "source_file")
     same_batch = by_key.orderBy("batch_at").rangeBetween(0, 0)
+    # The finer ordering is computed first so the per-batch window reuses its sort.
     versions = (
-        distinct.withColumn("_min_hash", F.min("record_hash").over(same_batch))
+        distinct.withColumn("_prev_at", F.lag("batch_at").over(in_order))
+        .withColumn("_min_hash", F.min("record_hash").over(same_batch))
         .withColumn("_max_hash", F.max("record_hash").over(same_batch))
         .withColumn("version_count", F.size(F.collect_set("record_hash").over(same_batch)))
         .withColumn("batch_line_count", F.sum("line_count").over(same_batch))
-        .withColumn("_prev_at", F.lag("batch_at").over(in_order))
         # One representative row per (identity, batch): smallest fingerprint,
         # then smallest file name.
         .where(F.col("_prev_at").isNull() | (F.col("_prev_at") != F.col("batch_at")))
