@@ -70,3 +70,19 @@ def test_enrichment_joins_dimensions_and_derives_columns(spark):
     assert c2["member_name"] is None and c2["provider_name"] == "Clinic"
     assert c2["patient_responsibility"] == -50.0 and c2["is_high_cost_claim"] is True
     assert c2["service_date"] == dt.date(2026, 1, 7)
+
+
+def test_salted_enrichment_equals_plain_join(spark):
+    from tests.conftest import data_dir
+    from tidemark.operators.conform import hot_keys
+    from tidemark.plans import reports
+
+    folder = data_dir("odd")
+    claims = reports.bronze_claims(spark, folder).checkpoint()
+    members = reports.bronze_members(spark, folder)
+    providers = reports.bronze_providers(spark, folder)
+    hot = hot_keys(claims, "provider_id", 0.05)
+    assert hot, "the feed has a provider above 5% of claims"
+    plain = C.build_member_claims(claims, members, providers)
+    salted = C.build_member_claims(claims, members, providers, hot_providers=hot, hot_members=["M-none"])
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -54,23 +54,73 @@ class Dimension:
     """A keyed dimension for :func:`enrich`.
 
     ``frame`` must hold at most one row per non-NULL ``key`` value and have
-    no column names in common with the fact other than ``key``.
+    no column names in common with the fact other than ``key``.  ``hot_keys``
+    lists key values that carry a large share of the fact rows (see
+    :func:`hot_keys`); their fact rows are spread over ``salts`` join tasks.
     """
 
     frame: DataFrame
     key: str
+    hot_keys: tuple = ()
+    salts: int = 32
 
 
-def enrich(fact: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+SALT = "_join_salt"
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> list:
+    """Key values holding more than ``share`` of the fact's rows.
+
+    Two aggregations over the key column alone (partial counts combine
+    map-side); at most ``1 / share`` values come back to the driver.
+    """
+    total = fact.count()
+    if total == 0:
+        return []
+    counts = (
+        fact.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .where(F.col("count") > F.lit(share * total))
+    )
+    return [r[0] for r in counts.select(key).collect()]
+
+
+def salted_left_join(fact: DataFrame, dim: Dimension, spread_by: str) -> DataFrame:
+    """Left join that splits each hot key's fact rows over ``dim.salts`` tasks.
+
+    Fact rows of a hot key get a salt from a hash of ``spread_by``; the
+    dimension row of a hot key is repeated once per salt (a bounded copy: one
+    row per hot key and salt).  Other keys join with salt 0.
+    """
+    hot = list(dim.hot_keys)
+    is_hot = F.col(dim.key).isin(hot)
+    salted_fact = fact.withColumn(
+        SALT,
+        F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(dim.salts))).otherwise(F.lit(0)),
+    )
+    salted_dim = dim.frame.withColumn(
+        SALT,
+        F.explode(
+            F.when(is_hot, F.sequence(F.lit(0), F.lit(dim.salts - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    )
+    return salted_fact.join(salted_dim, on=[dim.key, SALT], how="left").drop(SALT)
+
+
+def enrich(fact: DataFrame, dimensions: Sequence[Dimension], spread_by: str | None = None) -> DataFrame:
     """Left-join ``fact`` to each dimension on its key.
 
     Orphan facts keep NULL attributes; NULL keys match nothing.  No join hint
     is given: the optimizer and adaptive execution pick a broadcast only when
     the dimension's measured size is under the broadcast threshold, and split
-    skewed key partitions (one provider can carry a large share of all claims)
-    at run time.
+    skewed key partitions at run time.  Dimensions with known ``hot_keys``
+    are joined with :func:`salted_left_join`, spreading by ``spread_by``.
     """
     out = fact
     for dim in dimensions:
-        out = out.join(dim.frame, on=dim.key, how="left")
+        if dim.hot_keys and spread_by is not None:
+            out = salted_left_join(out, dim, spread_by)
+        else:
+            out = out.join(dim.frame, on=dim.key, how="left")
     return out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,12 +79,15 @@ def build_member_claims(
     bronze_members: DataFrame,
     bronze_providers: DataFrame,
     high_cost_threshold: float = HIGH_COST_THRESHOLD,
+    hot_members: Sequence[str] = (),
+    hot_providers: Sequence[str] = (),
 ) -> DataFrame:
     """Valid claims enriched with member and provider attributes (27 columns).
 
     Only the columns the output needs are taken from each input, so scans of
     stored tables read just those.  Members and providers must hold one row
-    per non-NULL id (bronze guarantees it).
+    per non-NULL id (bronze guarantees it).  Claims of ``hot_members`` and
+    ``hot_providers`` are spread over several join tasks by claim id.
     """
     claims = clean_claims(bronze_claims).select(
         "claim_id",
@@ -119,7 +124,14 @@ def build_member_claims(
         F.col("state").alias("provider_state"),
         F.col("ingested_at").alias("_provider_touched_at"),
     )
-    joined = enrich(claims, [Dimension(members, "member_id"), Dimension(providers, "provider_id")])
+    joined = enrich(
+        claims,
+        [
+            Dimension(members, "member_id", tuple(hot_members)),
+            Dimension(providers, "provider_id", tuple(hot_providers)),
+        ],
+        spread_by="claim_id",
+    )
     missing = F.timestamp_seconds(F.lit(MISSING_TOUCH_EPOCH_SECONDS))
     return joined.select(
         "claim_id",
