@@ -33,6 +33,16 @@ CASES = {
     "member_year_to_date_paid": (reports.member_year_to_date_paid, R.MEMBER_YEAR_TO_DATE_PAID),
     "suspected_duplicate_billing": (reports.suspected_duplicate_billing, R.SUSPECTED_DUPLICATE_BILLING),
     "claim_lag_profile": (reports.claim_lag_profile, R.CLAIM_LAG_PROFILE),
+    "stamp_lineage": (reports.stamp_claim_lineage, R.STAMP_LINEAGE),
+    "clean_claims": (reports.clean_claims, R.CLEAN_CLAIMS),
+    "standardize_members": (reports.standardized_members, R.STANDARDIZE_MEMBERS),
+    "standardize_providers": (reports.standardized_providers, R.STANDARDIZE_PROVIDERS),
+    "claim_change_feed": (reports.claim_change_feed, R.CLAIM_CHANGE_FEED),
+    "member_history": (reports.member_history, R.MEMBER_HISTORY),
+    "provider_history": (reports.provider_history, R.PROVIDER_HISTORY),
+    "conflicting_duplicates": (reports.conflicting_duplicates, R.CONFLICTING_DUPLICATES),
+    "plan_state_cost_trend": (reports.plan_state_cost_trend, R.PLAN_STATE_COST_TREND),
+    "mask_member_claims": (reports.mask_member_claims, R.MASK_MEMBER_CLAIMS),
 }
 
 

@@ -359,3 +359,125 @@ SELECT claim_month,
        count(*) AS claim_count,
        sum({_cents('paid_amount')})::DOUBLE / 100 AS total_paid_amount
 FROM lagged GROUP BY 1, 2"""
+
+
+def _lines_only(spec: FeedSpec, prefix: str) -> str:
+    return _bronze_ctes(spec, prefix).split(f"\n{prefix}_batch AS")[0].rstrip().rstrip(",")
+
+
+STAMP_LINEAGE = "WITH " + _lines_only(CLAIMS, "l") + f"""
+SELECT {", ".join(CLAIMS.columns)}, source_file, record_hash, received_at AS ingested_at,
+       'claims' AS record_source
+FROM l_lines"""
+
+CLEAN_CLAIMS = "WITH " + _bronze_ctes(CLAIMS, "bronze_claims") + f"""
+SELECT claim_id, member_id, provider_id, {_date('service_date')} AS service_date,
+       diagnosis_code, procedure_code, billed_amount, paid_amount,
+       upper(trim(claim_status)) AS claim_status, source_file, ingested_at
+FROM bronze_claims
+WHERE claim_id IS NOT NULL AND member_id IS NOT NULL AND provider_id IS NOT NULL
+  AND paid_amount IS NOT NULL AND paid_amount >= 0"""
+
+STANDARDIZE_MEMBERS = "WITH " + _bronze_ctes(MEMBERS, "bronze_members") + f"""
+SELECT member_id, record_hash, full_name, {_date('date_of_birth')} AS date_of_birth, gender,
+       {_title('city')} AS city, upper(trim(state)) AS state, plan_id, ingested_at
+FROM bronze_members"""
+
+STANDARDIZE_PROVIDERS = "WITH " + _bronze_ctes(PROVIDERS, "bronze_providers") + f"""
+SELECT provider_id, record_hash, provider_name, {_title('specialty')} AS specialty, npi,
+       {_title('city')} AS city, upper(trim(state)) AS state, ingested_at
+FROM bronze_providers"""
+
+
+def _accepted_versions(spec: FeedSpec, prefix: str) -> str:
+    """Accepted (key, batch) contents with the previously stored fingerprint."""
+    return "WITH " + _bronze_ctes(spec, prefix) + f""",
+{prefix}_seq AS (
+  SELECT a.*, lag(a.record_hash) OVER (PARTITION BY a.{spec.key} ORDER BY a.received_at) AS previous_hash
+  FROM {prefix}_accepted a
+),
+{prefix}_changes AS (
+  SELECT * FROM {prefix}_seq WHERE previous_hash IS NULL OR previous_hash <> record_hash
+)"""
+
+
+CLAIM_CHANGE_FEED = _accepted_versions(CLAIMS, "bc") + """
+SELECT claim_id, received_at,
+       CASE WHEN previous_hash IS NULL THEN 'insert' ELSE 'update' END AS change_type,
+       record_hash, previous_hash
+FROM bc_changes"""
+
+
+def _history(spec: FeedSpec, prefix: str) -> str:
+    cols = ", ".join(f"c.{col}" for col in spec.columns)
+    return _accepted_versions(spec, prefix) + f"""
+SELECT {cols}, h.record_hash, h.received_at AS valid_from,
+       lead(h.received_at) OVER (PARTITION BY h.{spec.key} ORDER BY h.received_at) AS valid_to,
+       lead(h.received_at) OVER (PARTITION BY h.{spec.key} ORDER BY h.received_at) IS NULL AS is_current
+FROM {prefix}_changes h
+JOIN {prefix}_content c ON c.{spec.key} = h.{spec.key} AND c.record_hash = h.record_hash"""
+
+
+MEMBER_HISTORY = _history(MEMBERS, "bm")
+PROVIDER_HISTORY = _history(PROVIDERS, "bp")
+
+
+def _conflicts(spec: FeedSpec, prefix: str) -> str:
+    return f"""
+SELECT '{spec.name}' AS feed, {spec.key} AS key_value, received_at,
+       count(*) AS line_count, count(DISTINCT record_hash) AS version_count
+FROM {prefix}_lines WHERE {spec.key} IS NOT NULL
+GROUP BY {spec.key}, received_at HAVING count(DISTINCT record_hash) > 1"""
+
+
+CONFLICTING_DUPLICATES = (
+    "WITH "
+    + ",".join(
+        [
+            _lines_only(CLAIMS, "c"),
+            _lines_only(MEMBERS, "m"),
+            _lines_only(PROVIDERS, "p"),
+        ]
+    )
+    + _conflicts(CLAIMS, "c")
+    + "\nUNION ALL"
+    + _conflicts(MEMBERS, "m")
+    + "\nUNION ALL"
+    + _conflicts(PROVIDERS, "p")
+)
+
+PLAN_STATE_COST_TREND = "WITH report AS (" + MONTHLY_COST + f"""
+)
+SELECT cur.plan_id, cur.member_state, cur.claim_month, cur.total_paid_amount,
+       prev.total_paid_amount AS previous_month_paid_amount,
+       CASE WHEN prev.total_paid_amount IS NULL OR {_cents('prev.total_paid_amount')} = 0 THEN NULL
+            ELSE {_half_up(f"{_cents('cur.total_paid_amount')} - {_cents('prev.total_paid_amount')}",
+                           _cents('prev.total_paid_amount'), 4)} END AS change_ratio
+FROM report cur
+LEFT JOIN report prev
+  ON cur.plan_id IS NOT DISTINCT FROM prev.plan_id
+ AND cur.member_state IS NOT DISTINCT FROM prev.member_state
+ AND prev.claim_month = CAST(cur.claim_month - INTERVAL 1 MONTH AS DATE)
+WHERE cur.claim_month IS NOT NULL"""
+
+MASK_MEMBER_CLAIMS = WITH_MEMBER_CLAIMS + """
+SELECT claim_id, sha256('tidemark-default-salt' || '|' || member_id) AS member_key,
+       CAST(year(date_of_birth) AS INTEGER) AS birth_year, gender, member_state, plan_id,
+       provider_id, claim_month, claim_status, billed_amount, paid_amount
+FROM member_claims"""
+
+LATE_CLAIMS_ALERT = f"""
+SELECT DISTINCT claim_id, received_at, {_date('service_date')} AS service_date,
+       CAST(date_diff('day', {_date('service_date')}, CAST(timezone('UTC', received_at) AS DATE))
+            AS INTEGER) AS lag_days,
+       source_file
+FROM claim_feed
+WHERE claim_id IS NOT NULL AND {_date('service_date')} IS NOT NULL
+  AND date_diff('day', {_date('service_date')}, CAST(timezone('UTC', received_at) AS DATE)) > 90"""
+
+INTAKE_COUNTS_BY_HOUR = """
+SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, received_at) + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT source_file) AS file_count, count(*) AS line_count,
+       count(DISTINCT claim_id) AS distinct_claim_count
+FROM claim_feed GROUP BY 1, 2"""
