@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duckdb_frame
 from tidemark.plans import reference_sql as R
-from tidemark.plans import reports, warehouse
+from tidemark.plans import history, reports, warehouse
 
 CASES = {
     "bronze_claims": (reports.bronze_claims, R.BRONZE_CLAIMS),
@@ -43,6 +43,11 @@ CASES = {
     "conflicting_duplicates": (reports.conflicting_duplicates, R.CONFLICTING_DUPLICATES),
     "plan_state_cost_trend": (reports.plan_state_cost_trend, R.PLAN_STATE_COST_TREND),
     "mask_member_claims": (reports.mask_member_claims, R.MASK_MEMBER_CLAIMS),
+    "member_claims_as_of": (history.member_claims_as_of, R.MEMBER_CLAIMS_AS_OF),
+    "restated_monthly_cost": (history.restated_monthly_cost, R.RESTATED_MONTHLY_COST),
+    "impacted_claim_keys": (history.impacted_claim_keys, R.IMPACTED_CLAIM_KEYS),
+    "impacted_claim_months": (history.impacted_claim_months, R.IMPACTED_CLAIM_MONTHS),
+    "gold_catch_up_months": (history.gold_catch_up_months, R.GOLD_CATCH_UP_MONTHS),
 }
 
 

@@ -30,10 +30,16 @@ def batch_times(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def arrival_quantile(spark: SparkSession, feed_dir: str, q: float):
-    """An arrival instant at quantile ``q`` of the distinct batch times."""
-    return batch_times(spark, feed_dir).agg(
-        F.percentile_approx("received_at", q, 10000)
-    ).first()[0]
+    """The batch time at rank ``ceil(q * n)`` of the ``n`` distinct batch times.
+
+    An exact discrete percentile; the batch times are one value per delivered
+    batch, so the aggregate stays small whatever the row count.
+    """
+    micros = batch_times(spark, feed_dir).select(F.unix_micros("received_at").alias("t"))
+    pick = micros.agg(
+        F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY t)").alias("t")
+    ).select(F.timestamp_micros(F.col("t").cast("long")))
+    return pick.first()[0]
 
 
 def member_claims_as_of(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:

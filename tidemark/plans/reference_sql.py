@@ -14,7 +14,13 @@ from __future__ import annotations
 from tidemark.plans.model import CLAIMS, MEMBERS, PROVIDERS, FeedSpec
 
 
-def _bronze_ctes(spec: FeedSpec, prefix: str) -> str:
+def _bronze_ctes(spec: FeedSpec, prefix: str, cut: str | None = None) -> str:
+    """Bronze state CTEs of one feed, over batches received at or before ``cut``."""
+    source = (
+        spec.feed_table
+        if cut is None
+        else f"(SELECT * FROM {spec.feed_table} WHERE received_at <= {cut}) AS {spec.feed_table}"
+    )
     key = spec.key
     cols = ", ".join(spec.columns)
     hashed = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '<null>')" for c in spec.columns)
@@ -23,7 +29,7 @@ def _bronze_ctes(spec: FeedSpec, prefix: str) -> str:
 {prefix}_lines AS (
   SELECT {cols}, source_file, received_at,
          sha256(concat_ws('||', {hashed})) AS record_hash
-  FROM {spec.feed_table}
+  FROM {source}
 ),
 {prefix}_batch AS (
   SELECT {key}, received_at, count(DISTINCT record_hash) AS n_contents
@@ -481,3 +487,104 @@ SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS window_start,
        count(DISTINCT source_file) AS file_count, count(*) AS line_count,
        count(DISTINCT claim_id) AS distinct_claim_count
 FROM claim_feed GROUP BY 1, 2"""
+
+
+def arrival_quantile_sql(q: float) -> str:
+    """The batch time at rank ceil(q * n) of the n distinct batch times."""
+    return f"""(SELECT received_at FROM (
+  SELECT received_at, row_number() OVER (ORDER BY received_at) AS rn, count(*) OVER () AS n
+  FROM (SELECT DISTINCT received_at FROM (
+    SELECT received_at FROM claim_feed UNION ALL SELECT received_at FROM member_feed
+    UNION ALL SELECT received_at FROM provider_feed))) WHERE rn = ceil({q} * n))"""
+
+
+def _chain(tag: str, cut: str | None) -> str:
+    """Bronze and member_claims CTEs over feeds cut at ``cut``, names prefixed by ``tag``."""
+    bronze = ",".join(
+        [
+            _bronze_ctes(CLAIMS, f"{tag}_bronze_claims", cut),
+            _bronze_ctes(MEMBERS, f"{tag}_bronze_members", cut),
+            _bronze_ctes(PROVIDERS, f"{tag}_bronze_providers", cut),
+        ]
+    )
+    mc = (
+        _MEMBER_CLAIMS_CTE.replace("bronze_claims", f"{tag}_bronze_claims")
+        .replace("bronze_members", f"{tag}_bronze_members")
+        .replace("bronze_providers", f"{tag}_bronze_providers")
+        .replace("member_claims AS (", f"{tag}_member_claims AS (")
+    )
+    return bronze + mc
+
+
+def _monthly_cost_over(name: str) -> str:
+    return _MONTHLY_COST_SELECT.replace("FROM member_claims", f"FROM {name}")
+
+
+MEMBER_CLAIMS_AS_OF = "WITH " + _chain("a", arrival_quantile_sql(0.5)) + """
+SELECT * FROM a_member_claims"""
+
+RESTATED_MONTHLY_COST = (
+    "WITH "
+    + _chain("b", arrival_quantile_sql(0.5))
+    + ","
+    + _chain("a", arrival_quantile_sql(0.75))
+    + ",\nb_cost AS ("
+    + _monthly_cost_over("b_member_claims")
+    + "),\na_cost AS ("
+    + _monthly_cost_over("a_member_claims")
+    + """)
+SELECT coalesce(b.claim_month, a.claim_month) AS claim_month,
+       coalesce(b.plan_id, a.plan_id) AS plan_id,
+       coalesce(b.member_state, a.member_state) AS member_state,
+       b.total_claims AS total_claims_before, a.total_claims AS total_claims_after,
+       b.total_paid_amount AS total_paid_before, a.total_paid_amount AS total_paid_after
+FROM b_cost b FULL OUTER JOIN a_cost a
+  ON b.claim_month IS NOT DISTINCT FROM a.claim_month
+ AND b.plan_id IS NOT DISTINCT FROM a.plan_id
+ AND b.member_state IS NOT DISTINCT FROM a.member_state
+WHERE b.total_claims IS NULL OR a.total_claims IS NULL
+   OR b.total_claims <> a.total_claims
+   OR b.total_paid_amount IS DISTINCT FROM a.total_paid_amount"""
+)
+
+
+def _impacted_keys_sql(tag: str, watermark: str) -> str:
+    return f"""
+  SELECT DISTINCT c.claim_id FROM {tag}_bronze_claims c
+  WHERE c.claim_id IS NOT NULL AND (
+        c.ingested_at > {watermark}
+     OR c.member_id IN (SELECT member_id FROM {tag}_bronze_members
+                        WHERE member_id IS NOT NULL AND ingested_at > {watermark})
+     OR c.provider_id IN (SELECT provider_id FROM {tag}_bronze_providers
+                          WHERE provider_id IS NOT NULL AND ingested_at > {watermark}))"""
+
+
+IMPACTED_CLAIM_KEYS = "WITH " + _chain("a", None) + _impacted_keys_sql(
+    "a", arrival_quantile_sql(0.5)
+).replace("\n  SELECT", "\nSELECT", 1)
+
+IMPACTED_CLAIM_MONTHS = (
+    "WITH "
+    + _chain("b", arrival_quantile_sql(0.5))
+    + ","
+    + _chain("a", None)
+    + ",\nkeys AS ("
+    + _impacted_keys_sql("a", arrival_quantile_sql(0.5))
+    + """)
+SELECT DISTINCT claim_month FROM (
+  SELECT claim_month FROM b_member_claims WHERE claim_id IN (SELECT claim_id FROM keys)
+  UNION ALL
+  SELECT claim_month FROM a_member_claims WHERE claim_id IN (SELECT claim_id FROM keys))
+WHERE claim_month IS NOT NULL"""
+)
+
+GOLD_CATCH_UP_MONTHS = (
+    "WITH "
+    + _chain("g", arrival_quantile_sql(0.75))
+    + ","
+    + _chain("a", None)
+    + """
+SELECT DISTINCT claim_month FROM a_member_claims
+WHERE claim_month IS NOT NULL
+  AND last_touched_at > (SELECT max(last_touched_at) FROM g_member_claims)"""
+)
