@@ -51,9 +51,38 @@ CASES = {
 }
 
 
+QUALITY = {
+    f"quality_{layer}_{dataset}": (layer, dataset)
+    for layer, dataset in [
+        ("bronze", "claims"),
+        ("bronze", "members"),
+        ("bronze", "providers"),
+        ("silver", "member_claims"),
+        ("silver", "claim_quality_metrics"),
+        ("gold", "monthly_cost_by_plan_state"),
+        ("gold", "provider_specialty_summary"),
+    ]
+}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_reference_sql(spark, folder, name):
     build, sql = CASES[name]
     feed_dir = data_dir(folder)
     assert_same_rows(build(spark, feed_dir), duckdb_frame(feed_dir, sql))
+
+
+@pytest.mark.parametrize("name", sorted(QUALITY))
+def test_quality_report_matches_reference_sql(spark, name):
+    layer, dataset = QUALITY[name]
+    feed_dir = data_dir("odd")
+    assert_same_rows(
+        reports.quality_report(spark, feed_dir, layer, dataset),
+        duckdb_frame(feed_dir, R.quality_report_sql(layer, dataset)),
+    )
+
+
+def test_quality_gate_matches_reference_sql(spark):
+    feed_dir = data_dir("odd")
+    assert_same_rows(reports.quality_gate(spark, feed_dir), duckdb_frame(feed_dir, R.QUALITY_GATE_SILVER))

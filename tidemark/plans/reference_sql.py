@@ -588,3 +588,127 @@ SELECT DISTINCT claim_month FROM a_member_claims
 WHERE claim_month IS NOT NULL
   AND last_touched_at > (SELECT max(last_touched_at) FROM g_member_claims)"""
 )
+
+
+def _check_rows(table: str, checks: list[tuple[str, str | None, str]]) -> str:
+    """One row per check: (type, column, SQL counting the rows that break it)."""
+    parts = []
+    for check_type, column, broken in checks:
+        col = "NULL" if column is None else f"'{column}'"
+        parts.append(
+            f"SELECT '{check_type}' AS check_type, CAST({col} AS VARCHAR) AS column_name, "
+            f"CAST(({broken}) AS BIGINT) AS unexpected_count FROM {table}"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT *, unexpected_count = 0 AS success FROM ({body})"
+
+
+def _nn(c: str):
+    return ("not_null", c, f"count(*) FILTER (WHERE {c} IS NULL)")
+
+
+def _in(c: str, values: str):
+    return ("in_set", c, f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))")
+
+
+def _ge(c: str, low: int):
+    return ("between", c, f"count(*) FILTER (WHERE {c} < {low})")
+
+
+def _rx(c: str, pattern: str):
+    return ("regex", c, f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '{pattern}'))")
+
+
+def _has(c: str, value: str):
+    return ("contains_set", c, f"CASE WHEN count(*) FILTER (WHERE {c} = '{value}') = 0 THEN 1 ELSE 0 END")
+
+
+_COLUMNS_OK = ("columns_match", None, "0 * count(*)")
+_STATE = "[A-Z]{2}"
+_NPI = "[0-9]{10}"
+
+QUALITY_CHECKS = {
+    ("bronze", "claims"): ("bronze_claims", [
+        _COLUMNS_OK, _nn("claim_id"), _nn("member_id"), _nn("provider_id"), _nn("service_date"),
+        _nn("paid_amount"), _nn("record_hash"), _nn("ingested_at"),
+        _in("claim_status", "'paid', 'denied', 'pending', 'PAID', 'DENIED', 'PENDING'"),
+        _ge("billed_amount", 0), _ge("paid_amount", 0), _has("record_source", "claims"),
+    ]),
+    ("bronze", "members"): ("bronze_members", [
+        _COLUMNS_OK, _nn("member_id"), _nn("full_name"), _nn("plan_id"), _nn("record_hash"),
+        _in("gender", "'F', 'M', 'U', 'O'"), _rx("state", _STATE), _has("record_source", "members"),
+    ]),
+    ("bronze", "providers"): ("bronze_providers", [
+        _COLUMNS_OK, _nn("provider_id"), _nn("provider_name"), _nn("specialty"), _nn("npi"),
+        _nn("record_hash"), _rx("npi", _NPI), _rx("state", _STATE), _has("record_source", "providers"),
+    ]),
+    ("silver", "member_claims"): ("member_claims", [
+        _COLUMNS_OK, _nn("claim_id"), _nn("member_id"), _nn("provider_id"), _nn("member_name"),
+        _nn("provider_name"), _nn("plan_id"), _nn("claim_month"),
+        _in("claim_status", "'PAID', 'DENIED', 'PENDING'"),
+        ("in_set", "is_high_cost_claim", "count(*) FILTER (WHERE is_high_cost_claim IS NOT NULL AND is_high_cost_claim NOT IN (true, false))"),
+        _ge("paid_amount", 0), _ge("patient_responsibility", 0),
+        _rx("member_state", _STATE), _rx("provider_state", _STATE), _rx("npi", _NPI),
+        _has("record_source", "claims"),
+    ]),
+    ("silver", "claim_quality_metrics"): ("claim_metrics", [
+        _COLUMNS_OK, _nn("claim_month"), _nn("plan_id"), _nn("claim_status"),
+        _in("claim_status", "'PAID', 'DENIED', 'PENDING'"), _ge("claim_count", 1),
+        _ge("total_billed_amount", 0), _ge("total_paid_amount", 0),
+        _ge("average_patient_responsibility", 0),
+    ]),
+    ("gold", "monthly_cost_by_plan_state"): ("monthly_cost", [
+        _COLUMNS_OK, _nn("claim_month"), _nn("plan_id"), _nn("member_state"),
+        _ge("total_claims", 1), _ge("distinct_members", 1), _ge("distinct_providers", 1),
+        _ge("total_billed_amount", 0), _ge("total_paid_amount", 0), _ge("average_paid_amount", 0),
+        ("between", "paid_to_billed_ratio",
+         "count(*) FILTER (WHERE paid_to_billed_ratio < 0 OR paid_to_billed_ratio > 1)"),
+        _rx("member_state", _STATE),
+    ]),
+    ("gold", "provider_specialty_summary"): ("provider_specialty", [
+        _COLUMNS_OK, _nn("claim_month"), _nn("provider_specialty"), _nn("provider_state"),
+        _ge("total_claims", 1), _ge("distinct_providers", 1), _ge("distinct_members", 1),
+        _ge("total_paid_amount", 0), _ge("average_patient_responsibility", 0),
+        _ge("high_cost_claim_count", 0), _rx("provider_state", _STATE),
+    ]),
+}
+
+_LAYER_CTES = (
+    WITH_MEMBER_CLAIMS
+    + ",\nclaim_metrics AS ("
+    + CLAIM_QUALITY_METRICS.split(_MEMBER_CLAIMS_CTE)[1]
+    + "),\nmonthly_cost AS ("
+    + _MONTHLY_COST_SELECT
+    + "),\nprovider_specialty AS ("
+    + PROVIDER_SPECIALTY.split(_MEMBER_CLAIMS_CTE)[1]
+    + ")"
+)
+
+
+def quality_report_sql(layer: str, dataset: str) -> str:
+    table, checks = QUALITY_CHECKS[(layer, dataset)]
+    return _LAYER_CTES + "\n" + _check_rows(table, checks)
+
+
+def _verdicts_sql(tables: list[tuple[str, str]]) -> str:
+    parts = []
+    for layer, dataset in tables:
+        table, checks = QUALITY_CHECKS[(layer, dataset)]
+        parts.append(
+            f"SELECT '{layer}' AS layer, '{dataset}' AS dataset_name, count(*) AS checks, "
+            f"coalesce(list_sort(list_distinct(list(check_type) FILTER (WHERE NOT success))), []) "
+            f"AS failed_checks FROM ({_check_rows(table, checks)})"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return _LAYER_CTES + f"\nSELECT *, len(failed_checks) = 0 AS success FROM ({body})"
+
+
+QUALITY_BRONZE_CLAIMS = quality_report_sql("bronze", "claims")
+QUALITY_BRONZE_MEMBERS = quality_report_sql("bronze", "members")
+QUALITY_BRONZE_PROVIDERS = quality_report_sql("bronze", "providers")
+QUALITY_SILVER_MEMBER_CLAIMS = quality_report_sql("silver", "member_claims")
+QUALITY_SILVER_CLAIM_METRICS = quality_report_sql("silver", "claim_quality_metrics")
+QUALITY_GOLD_MONTHLY_COST = quality_report_sql("gold", "monthly_cost_by_plan_state")
+QUALITY_GOLD_PROVIDER_SPECIALTY = quality_report_sql("gold", "provider_specialty_summary")
+QUALITY_GATE_SILVER = _verdicts_sql([("silver", "member_claims"), ("silver", "claim_quality_metrics")])
+LAYERED_DAILY_RUN = _verdicts_sql(list(QUALITY_CHECKS))
