@@ -712,3 +712,15 @@ QUALITY_GOLD_MONTHLY_COST = quality_report_sql("gold", "monthly_cost_by_plan_sta
 QUALITY_GOLD_PROVIDER_SPECIALTY = quality_report_sql("gold", "provider_specialty_summary")
 QUALITY_GATE_SILVER = _verdicts_sql([("silver", "member_claims"), ("silver", "claim_quality_metrics")])
 LAYERED_DAILY_RUN = _verdicts_sql(list(QUALITY_CHECKS))
+
+MONTHLY_PAID_WITH_LATENESS_BOUND = f"""
+WITH lines AS (
+  SELECT CAST(date_trunc('month', {_date('service_date')}) AS DATE) AS service_month,
+         date_diff('day', {_date('service_date')}, CAST(timezone('UTC', received_at) AS DATE)) AS lag_days,
+         {_cents('paid_amount')} AS paid_cents
+  FROM claim_feed
+  WHERE claim_id IS NOT NULL AND paid_amount IS NOT NULL
+)
+SELECT service_month, count(*) AS line_count, sum(paid_cents)::DOUBLE / 100 AS total_paid_amount
+FROM lines WHERE service_month IS NOT NULL AND lag_days <= 90
+GROUP BY service_month"""
