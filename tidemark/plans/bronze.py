@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import keyed_state as ks
-from tidemark.plans.model import FeedSpec
+from tidemark.sources.spec import FeedSpec
 from tidemark.sources.feeds import read_feed
 
 

@@ -7,83 +7,14 @@ output column contracts, thresholds - and the general operators in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
+from pyspark.sql.types import StructType
 
-def _schema(spec: str) -> StructType:
-    fields = []
-    for item in spec.split(","):
-        name, _, kind = item.strip().partition(" ")
-        kind = kind.strip() or "string"
-        dtype = {
-            "string": StringType(),
-            "double": DoubleType(),
-            "date": DateType(),
-            "timestamp": TimestampType(),
-            "boolean": BooleanType(),
-            "long": LongType(),
-        }[kind]
-        fields.append(StructField(name, dtype, True))
-    return StructType(fields)
-
-
-@dataclass(frozen=True)
-class FeedSpec:
-    """One delivered dataset: its name, business key and declared schema.
-
-    ``schema`` holds the business columns only, every one nullable.  A feed
-    table adds ``source_file`` (the delivered file) and ``received_at`` (the
-    arrival time of that file); a batch is all rows sharing one
-    ``received_at``.
-    """
-
-    name: str
-    key: str
-    schema: StructType
-    feed_table: str
-
-    @property
-    def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
-
-    @property
-    def feed_schema(self) -> StructType:
-        return StructType(
-            list(self.schema.fields)
-            + [
-                StructField("source_file", StringType(), True),
-                StructField("received_at", TimestampType(), True),
-            ]
-        )
-
-    @property
-    def bronze_schema(self) -> StructType:
-        return StructType(list(self.schema.fields) + list(LINEAGE_SCHEMA.fields))
-
-    @property
-    def bronze_columns(self) -> list[str]:
-        return self.columns + LINEAGE_COLUMNS
-
-
-# Lineage appended to every bronze row, in this order.
-LINEAGE_SCHEMA = _schema("source_file, record_hash, ingested_at timestamp, record_source")
-LINEAGE_COLUMNS = [f.name for f in LINEAGE_SCHEMA.fields]
+from tidemark.sources.spec import FeedSpec, schema_of
 
 CLAIMS = FeedSpec(
     name="claims",
     key="claim_id",
-    schema=_schema(
+    schema=schema_of(
         "claim_id, member_id, provider_id, service_date, diagnosis_code, "
         "procedure_code, billed_amount double, paid_amount double, claim_status"
     ),
@@ -93,14 +24,14 @@ CLAIMS = FeedSpec(
 MEMBERS = FeedSpec(
     name="members",
     key="member_id",
-    schema=_schema("member_id, full_name, date_of_birth, gender, city, state, plan_id"),
+    schema=schema_of("member_id, full_name, date_of_birth, gender, city, state, plan_id"),
     feed_table="member_feed",
 )
 
 PROVIDERS = FeedSpec(
     name="providers",
     key="provider_id",
-    schema=_schema("provider_id, provider_name, specialty, npi, city, state"),
+    schema=schema_of("provider_id, provider_name, specialty, npi, city, state"),
     feed_table="provider_feed",
 )
 
@@ -114,7 +45,7 @@ HIGH_COST_THRESHOLD = 200.0
 # seconds since the Unix epoch (independent of the session time zone).
 MISSING_TOUCH_EPOCH_SECONDS = -2_208_988_800
 
-MEMBER_CLAIMS_SCHEMA = _schema(
+MEMBER_CLAIMS_SCHEMA = schema_of(
     "claim_id, member_id, member_name, date_of_birth date, gender, member_city, "
     "member_state, plan_id, provider_id, provider_name, provider_specialty, npi, "
     "provider_city, provider_state, service_date date, claim_month date, "
@@ -123,20 +54,20 @@ MEMBER_CLAIMS_SCHEMA = _schema(
     "source_file, ingested_at timestamp, last_touched_at timestamp, record_source"
 )
 
-CLAIM_METRICS_SCHEMA = _schema(
+CLAIM_METRICS_SCHEMA = schema_of(
     "claim_month date, plan_id, claim_status, claim_count long, "
     "total_billed_amount double, total_paid_amount double, "
     "average_patient_responsibility double, source_max_last_touched_at timestamp"
 )
 
-MONTHLY_COST_SCHEMA = _schema(
+MONTHLY_COST_SCHEMA = schema_of(
     "claim_month date, plan_id, member_state, total_claims long, distinct_members long, "
     "distinct_providers long, total_billed_amount double, total_paid_amount double, "
     "average_paid_amount double, source_max_last_touched_at timestamp, "
     "paid_to_billed_ratio double"
 )
 
-PROVIDER_SPECIALTY_SCHEMA = _schema(
+PROVIDER_SPECIALTY_SCHEMA = schema_of(
     "claim_month date, provider_specialty, provider_state, total_claims long, "
     "distinct_providers long, distinct_members long, total_paid_amount double, "
     "average_patient_responsibility double, high_cost_claim_count long, "

@@ -11,7 +11,8 @@ integer division, the same exact arithmetic the reports promise.
 
 from __future__ import annotations
 
-from tidemark.plans.model import CLAIMS, MEMBERS, PROVIDERS, FeedSpec
+from tidemark.plans.model import CLAIMS, MEMBERS, PROVIDERS
+from tidemark.sources.spec import FeedSpec
 
 
 def _bronze_ctes(spec: FeedSpec, prefix: str, cut: str | None = None) -> str:

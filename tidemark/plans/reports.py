@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed_state as ks
+from tidemark.operators.checks import evaluate, run_gate
+from tidemark.plans import analytics as A
 from tidemark.plans import claims as C
 from tidemark.plans import summaries as G
 from tidemark.plans.bronze import bronze_table, classified_feed, stamped_feed
 from tidemark.plans.model import CLAIMS, MEMBERS, PROVIDERS
+from tidemark.plans.quality import LAYER_TABLES, suite_for
+from tidemark.session import checkpoint_root, work_dir
+from tidemark.sources.feeds import read_feed
 
 
 # --- bronze -----------------------------------------------------------------
@@ -176,8 +181,6 @@ def conflicting_duplicates(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def feed_watermarks(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per feed: distinct files, rows (repeats included) and latest arrival."""
-    from tidemark.sources.feeds import read_feed
-
     parts = [
         read_feed(spark, feed_dir, spec).agg(
             F.count_distinct("source_file").alias("file_count"),
@@ -209,9 +212,6 @@ def _layer_table(spark: SparkSession, feed_dir: str, layer: str, dataset: str) -
 
 def quality_report(spark: SparkSession, feed_dir: str, layer: str, dataset: str) -> DataFrame:
     """Each check of a table's suite with its failure count, over the whole table."""
-    from tidemark.operators.checks import evaluate
-    from tidemark.plans.quality import suite_for
-
     return evaluate(_layer_table(spark, feed_dir, layer, dataset), suite_for(layer, dataset))
 
 
@@ -264,12 +264,7 @@ def quality_gate(
     ``layer.dataset`` and its failed check types, after all reports are
     stored; otherwise failures are logged and returned as verdict rows.
     """
-    from tidemark.operators.checks import run_gate
-    from tidemark.plans.quality import LAYER_TABLES, suite_for
-
     if results_dir is None:
-        from tidemark.session import work_dir
-
         results_dir = work_dir(spark, "quality")
     tables = [
         (suite_for(layer, ds), _layer_table(spark, feed_dir, layer, ds))
@@ -280,64 +275,56 @@ def quality_gate(
 
 # --- analytics over silver --------------------------------------------------
 
-def _analytics():
-    from tidemark.plans import analytics
-
-    return analytics
-
-
 def orphan_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Enriched claims whose member or provider is unknown to bronze."""
-    return _analytics().orphan_claims(
+    return A.orphan_claims(
         member_claims(spark, feed_dir), bronze_members(spark, feed_dir), bronze_providers(spark, feed_dir)
     )
 
 
 def out_of_state_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Share of claims per month and plan treated out of the member's state."""
-    return _analytics().out_of_state_claims(member_claims(spark, feed_dir))
+    return A.out_of_state_claims(member_claims(spark, feed_dir))
 
 
 def member_year_to_date_paid(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Running year-to-date paid amount of each member, claim by claim."""
-    return _analytics().member_year_to_date_paid(member_claims(spark, feed_dir))
+    return A.member_year_to_date_paid(member_claims(spark, feed_dir))
 
 
 def top_members_by_paid(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Top ten members by paid amount per service year and plan."""
-    return _analytics().top_members_by_paid(member_claims(spark, feed_dir))
+    return A.top_members_by_paid(member_claims(spark, feed_dir))
 
 
 def top_diagnoses_by_paid(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Top ten diagnosis codes by paid amount per service year."""
-    return _analytics().top_diagnoses_by_paid(member_claims(spark, feed_dir))
+    return A.top_diagnoses_by_paid(member_claims(spark, feed_dir))
 
 
 def provider_denial_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Denial rate and denied billed amount of each provider."""
-    return _analytics().provider_denial_rates(member_claims(spark, feed_dir))
+    return A.provider_denial_rates(member_claims(spark, feed_dir))
 
 
 def suspected_duplicate_billing(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Claims with different ids billing the same member, provider, day, procedure, amount."""
-    return _analytics().suspected_duplicate_billing(member_claims(spark, feed_dir))
+    return A.suspected_duplicate_billing(member_claims(spark, feed_dir))
 
 
 def paid_outliers_by_procedure(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Paid claims far above the usual amount for their procedure."""
-    return _analytics().paid_outliers_by_procedure(member_claims(spark, feed_dir))
+    return A.paid_outliers_by_procedure(member_claims(spark, feed_dir))
 
 
 def plan_state_cost_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Month-over-month change of paid cost per plan and member state."""
-    return _analytics().plan_state_cost_trend(monthly_cost(spark, feed_dir))
+    return A.plan_state_cost_trend(monthly_cost(spark, feed_dir))
 
 
 def claim_lag_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Claims per service month by days from service to first receipt."""
-    from tidemark.sources.feeds import read_feed
-
-    return _analytics().claim_lag_profile(
+    return A.claim_lag_profile(
         member_claims(spark, feed_dir), read_feed(spark, feed_dir, CLAIMS)
     )
 
@@ -351,27 +338,25 @@ def mask_member_claims(spark: SparkSession, feed_dir: str, salt: str | None = No
     """Enriched claims shareable without member-identifying fields."""
     if salt is None:
         salt = spark.conf.get(MASK_SALT_SETTING, "tidemark-default-salt")
-    return _analytics().mask_member_claims(member_claims(spark, feed_dir), salt)
+    return A.mask_member_claims(member_claims(spark, feed_dir), salt)
 
 
 def approx_distinct_members_by_plan_state(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly cost groups with estimated distinct member and provider counts."""
-    return _analytics().approx_distinct_members_by_plan_state(member_claims(spark, feed_dir))
+    return A.approx_distinct_members_by_plan_state(member_claims(spark, feed_dir))
 
 
 def paid_quantiles_by_specialty(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Approximate paid quantiles per provider specialty."""
-    return _analytics().paid_quantiles_by_specialty(member_claims(spark, feed_dir))
+    return A.paid_quantiles_by_specialty(member_claims(spark, feed_dir))
 
 
 def audit_sample_by_provider(spark: SparkSession, feed_dir: str, seed: int = 20240101) -> DataFrame:
     """A reproducible one-percent audit sample of each provider's claims."""
-    return _analytics().audit_sample_by_provider(member_claims(spark, feed_dir), seed)
+    return A.audit_sample_by_provider(member_claims(spark, feed_dir), seed)
 
 
 def member_provider_components(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Networks of members and providers linked by shared claims."""
-    from tidemark.session import checkpoint_root
-
     checkpoint_root(spark)
-    return _analytics().member_provider_components(member_claims(spark, feed_dir))
+    return A.member_provider_components(member_claims(spark, feed_dir))

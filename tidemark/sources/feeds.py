@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.model import FeedSpec
+from tidemark.sources.spec import FeedSpec
 
 
 def feed_path(feed_dir: str, spec: FeedSpec) -> str:
