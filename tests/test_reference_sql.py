@@ -48,6 +48,9 @@ CASES = {
     "impacted_claim_keys": (history.impacted_claim_keys, R.IMPACTED_CLAIM_KEYS),
     "impacted_claim_months": (history.impacted_claim_months, R.IMPACTED_CLAIM_MONTHS),
     "gold_catch_up_months": (history.gold_catch_up_months, R.GOLD_CATCH_UP_MONTHS),
+    "pending_months": (history.pending_months, R.PENDING_MONTHS),
+    "member_provider_components": (reports.member_provider_components, R.MEMBER_PROVIDER_COMPONENTS),
+    "paid_outliers_by_procedure": (reports.paid_outliers_by_procedure, R.PAID_OUTLIERS_BY_PROCEDURE),
 }
 
 

@@ -725,3 +725,91 @@ WITH lines AS (
 SELECT service_month, count(*) AS line_count, sum(paid_cents)::DOUBLE / 100 AS total_paid_amount
 FROM lines WHERE service_month IS NOT NULL AND lag_days <= 90
 GROUP BY service_month"""
+
+MEMBER_PROVIDER_COMPONENTS = WITH_MEMBER_CLAIMS.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+edges AS (SELECT DISTINCT member_id, provider_id FROM member_claims),
+adjacent AS (
+  SELECT 'member' AS a_type, member_id AS a_id, 'provider' AS b_type, provider_id AS b_id FROM edges
+  UNION ALL
+  SELECT 'provider', provider_id, 'member', member_id FROM edges
+),
+nodes AS (SELECT DISTINCT a_type AS node_type, a_id AS node_id FROM adjacent),
+reach(src_type, src_id, dst_type, dst_id) AS (
+  SELECT node_type, node_id, node_type, node_id FROM nodes
+  UNION
+  SELECT r.src_type, r.src_id, a.b_type, a.b_id
+  FROM reach r JOIN adjacent a ON r.dst_type = a.a_type AND r.dst_id = a.a_id
+)
+SELECT src_type AS node_type, src_id AS node_id, min(dst_id) AS component_id,
+       count(*) AS component_size
+FROM reach GROUP BY src_type, src_id"""
+
+PAID_OUTLIERS_BY_PROCEDURE = WITH_MEMBER_CLAIMS + f""",
+paid AS (
+  SELECT claim_id, procedure_code, paid_amount, {_cents('paid_amount')} AS c FROM member_claims
+  WHERE claim_status = 'PAID' AND paid_amount IS NOT NULL AND procedure_code IS NOT NULL
+),
+sums AS (
+  SELECT procedure_code, count(*) AS n, sum(c) AS s, sum(CAST(c AS HUGEINT) * c) AS ss
+  FROM paid GROUP BY procedure_code
+),
+stats AS (
+  SELECT procedure_code, s::DOUBLE / n::DOUBLE / 100.0 AS procedure_mean_paid,
+         sqrt((n::HUGEINT * ss - s::HUGEINT * s)::DOUBLE / (n * n)::DOUBLE / 10000.0)
+           AS procedure_stddev_paid
+  FROM sums WHERE n >= 30 AND n::HUGEINT * ss - s::HUGEINT * s > 0
+)
+SELECT p.claim_id, p.procedure_code, p.paid_amount, s.procedure_mean_paid, s.procedure_stddev_paid,
+       (p.paid_amount - s.procedure_mean_paid) / s.procedure_stddev_paid AS z_score
+FROM paid p JOIN stats s ON p.procedure_code = s.procedure_code
+WHERE (p.paid_amount - s.procedure_mean_paid) / s.procedure_stddev_paid > 3"""
+
+
+def _versions_sql(spec: FeedSpec, prefix: str) -> str:
+    """CTEs listing each key's accepted content changes with valid_from / valid_to."""
+    cols = ", ".join(f"c.{col}" for col in spec.columns)
+    return _accepted_versions(spec, prefix).replace("WITH ", "", 1) + f""",
+{prefix}_versions AS (
+  SELECT {cols}, h.received_at AS valid_from,
+         lead(h.received_at) OVER (PARTITION BY h.{spec.key} ORDER BY h.received_at) AS valid_to
+  FROM {prefix}_changes h
+  JOIN {prefix}_content c ON c.{spec.key} = h.{spec.key} AND c.record_hash = h.record_hash
+)"""
+
+
+PENDING_MONTHS = (
+    "WITH "
+    + _versions_sql(CLAIMS, "vc")
+    + ","
+    + _versions_sql(MEMBERS, "vm")
+    + ","
+    + _versions_sql(PROVIDERS, "vp")
+    + f""",
+gold_at AS (SELECT {arrival_quantile_sql(0.75)} AS t),
+claim_versions AS (
+  SELECT claim_id, member_id, provider_id, valid_from, valid_to,
+         claim_id IS NOT NULL AND member_id IS NOT NULL AND provider_id IS NOT NULL
+           AND paid_amount IS NOT NULL AND paid_amount >= 0 AS in_silver,
+         CAST(date_trunc('month', {_date('service_date')}) AS DATE) AS claim_month
+  FROM vc_versions
+),
+sequenced AS (
+  SELECT *, lag(in_silver) OVER (PARTITION BY claim_id ORDER BY valid_from) AS prev_in,
+         lag(claim_month) OVER (PARTITION BY claim_id ORDER BY valid_from) AS prev_month
+  FROM claim_versions
+),
+marks AS (
+  SELECT claim_month FROM sequenced WHERE in_silver AND valid_from > (SELECT t FROM gold_at)
+  UNION ALL
+  SELECT prev_month FROM sequenced WHERE prev_in AND valid_from > (SELECT t FROM gold_at)
+  UNION ALL
+  SELECT v.claim_month FROM claim_versions v JOIN vm_versions m ON v.member_id = m.member_id
+  WHERE v.in_silver AND m.valid_from > (SELECT t FROM gold_at)
+    AND m.valid_from >= v.valid_from AND (v.valid_to IS NULL OR m.valid_from < v.valid_to)
+  UNION ALL
+  SELECT v.claim_month FROM claim_versions v JOIN vp_versions p ON v.provider_id = p.provider_id
+  WHERE v.in_silver AND p.valid_from > (SELECT t FROM gold_at)
+    AND p.valid_from >= v.valid_from AND (v.valid_to IS NULL OR p.valid_from < v.valid_to)
+)
+SELECT DISTINCT claim_month FROM marks"""
+)
