@@ -49,6 +49,7 @@ CASES = {
     "impacted_claim_months": (history.impacted_claim_months, R.IMPACTED_CLAIM_MONTHS),
     "gold_catch_up_months": (history.gold_catch_up_months, R.GOLD_CATCH_UP_MONTHS),
     "pending_months": (history.pending_months, R.PENDING_MONTHS),
+    "file_load_audit": (history.file_load_audit, R.FILE_LOAD_AUDIT),
     "member_provider_components": (reports.member_provider_components, R.MEMBER_PROVIDER_COMPONENTS),
     "paid_outliers_by_procedure": (reports.paid_outliers_by_procedure, R.PAID_OUTLIERS_BY_PROCEDURE),
 }

@@ -813,3 +813,40 @@ marks AS (
 )
 SELECT DISTINCT claim_month FROM marks"""
 )
+
+FILE_LOAD_AUDIT = _accepted_versions(CLAIMS, "fc") + """,
+outcomes AS (
+  SELECT claim_id, received_at,
+         CASE WHEN previous_hash IS NULL THEN 'insert'
+              WHEN previous_hash <> record_hash THEN 'update' ELSE 'unchanged' END AS outcome
+  FROM fc_seq
+  UNION ALL
+  SELECT claim_id, received_at, 'quarantined' FROM fc_batch WHERE n_contents > 1
+),
+file_keys AS (
+  SELECT DISTINCT source_file, claim_id, received_at FROM claim_feed WHERE claim_id IS NOT NULL
+),
+per_file AS (
+  SELECT f.source_file,
+         count(*) FILTER (WHERE o.outcome = 'insert') AS inserted_count,
+         count(*) FILTER (WHERE o.outcome = 'update') AS updated_count,
+         count(*) FILTER (WHERE o.outcome = 'unchanged') AS unchanged_count,
+         count(*) FILTER (WHERE o.outcome = 'quarantined') AS quarantined_count
+  FROM file_keys f LEFT JOIN outcomes o ON f.claim_id = o.claim_id AND f.received_at = o.received_at
+  GROUP BY f.source_file
+),
+lines AS (
+  SELECT source_file, min(received_at) AS received_at, count(*) AS line_count,
+         count(*) FILTER (WHERE claim_id IS NULL) AS null_key_count
+  FROM claim_feed GROUP BY source_file
+),
+distinct_lines AS (
+  SELECT source_file, count(*) AS n FROM (SELECT DISTINCT * FROM claim_feed) GROUP BY source_file
+)
+SELECT l.source_file, l.received_at, l.line_count, l.line_count - d.n AS repeated_line_count,
+       l.null_key_count,
+       coalesce(p.inserted_count, 0) AS inserted_count, coalesce(p.updated_count, 0) AS updated_count,
+       coalesce(p.unchanged_count, 0) AS unchanged_count,
+       coalesce(p.quarantined_count, 0) AS quarantined_count
+FROM lines l JOIN distinct_lines d ON l.source_file = d.source_file
+LEFT JOIN per_file p ON l.source_file = p.source_file"""
