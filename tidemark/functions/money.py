@@ -25,7 +25,11 @@ def cents(amount: Column | str) -> Column:
 
 
 def cents_to_amount(cents_col: Column | str) -> Column:
-    """Dollars as a double from whole cents."""
+    """Dollars as a double from whole cents.
+
+    Exact (one correctly rounded division) for totals below 2**53 cents, about
+    90 trillion dollars.
+    """
     return _c(cents_col).cast("double") / 100.0
 
 
@@ -49,9 +53,16 @@ def half_up_units(num: Column | str, den: Column | str, places: int) -> Column:
     return F.when(d != 0, signed)
 
 
+def _units_to_double(units: Column, places: int) -> Column:
+    """A count of ``10**-places`` units as the nearest double (one rounding)."""
+    if not 0 <= places <= 6:
+        raise ValueError("places must be between 0 and 6")
+    return (units / F.lit(10**places).cast(_WIDE)).cast("double")
+
+
 def half_up_quotient(num: Column | str, den: Column | str, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places`` decimals, as a double."""
-    return half_up_units(num, den, places).cast("double") / float(10**places)
+    return _units_to_double(half_up_units(num, den, places), places)
 
 
 def sum_amount(cents_sum: Column | str) -> Column:
@@ -61,4 +72,4 @@ def sum_amount(cents_sum: Column | str) -> Column:
 
 def mean_amount(cents_sum: Column | str, count: Column | str) -> Column:
     """Mean in dollars rounded half up to two places, from a cents sum and a count."""
-    return half_up_units(cents_sum, count, 0).cast("double") / 100.0
+    return _units_to_double(half_up_units(cents_sum, count, 0), 2)
