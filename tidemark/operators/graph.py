@@ -1,12 +1,13 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Each node starts labelled with its own id; every round, each side takes the
-smallest label among itself and its neighbours.  A round is two joins and two
-aggregations (``min`` combines map-side, so a hub node with millions of edges
-costs one partial row per task).  Labels are cut from their lineage with a
-reliable checkpoint each round, and the loop stops when a round changes no
-label.  The final label of every node is the smallest node id of its
-component.
+"""Connected components by star contraction.
+
+Every round rewrites the edges so that nodes point at ever smaller members of
+their component: a large star links the larger neighbours of each node to its
+smallest neighbour, a small star then does the same for the smaller ones.
+Components of any shape become stars around their smallest node within a
+number of rounds that grows with the logarithm of their size, not with their
+longest path.  The minimum per node combines map-side and the rewrite is a
+plain equi-join, so a hub with millions of edges is split like any other
+skewed key.  Rounds go on until one changes no edge.
 """
 
 from __future__ import annotations
@@ -15,38 +16,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 200
-) -> tuple[DataFrame, DataFrame]:
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, label)`` of every node of ``edges``: label is its component's smallest node.
+
+    Both columns share one id space; an edge from a node to itself adds just
+    that node, and edges with a NULL end are ignored.
+    """
+    given = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    given = given.distinct().checkpoint()
+    links = given.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
+    links, state = _settled(links)
+    while True:
+        links, new_state = _settled(_small_star(_large_star(links)))
+        if new_state == state:
+            break
+        state = new_state
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(links, "node", "left").select("node", F.coalesce("low", "node").alias("label"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Component labels for the ``left`` and ``right`` nodes of ``edges``.
 
     Returns two frames, ``(left, label)`` and ``(right, label)``.  Node ids
     of both sides share one label space (ordinary string order, which is
     code-point order).
     """
-    edges = edges.select(left, right).distinct().checkpoint(eager=True)
-    lab_l = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint(eager=True)
-    lab_r = edges.select(right).distinct().withColumn("label", F.col(right)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        from_l = edges.join(lab_l, left).groupBy(right).agg(F.min("label").alias("label"))
-        new_r = (
-            lab_r.unionByName(from_l).groupBy(right).agg(F.min("label").alias("label"))
-        ).checkpoint(eager=True)
-        from_r = edges.join(new_r, right).groupBy(left).agg(F.min("label").alias("label"))
-        new_l = (
-            lab_l.unionByName(from_r).groupBy(left).agg(F.min("label").alias("label"))
-        ).checkpoint(eager=True)
-        changed = (
-            new_l.join(lab_l.withColumnRenamed("label", "old"), left)
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-            + new_r.join(lab_r.withColumnRenamed("label", "old"), right)
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        lab_l, lab_r = new_l, new_r
-        if changed == 0:
-            break
-    return lab_l, lab_r
+    labels = connected_components(edges, left, right).checkpoint()
+    return tuple(
+        edges.select(side).distinct().join(labels.withColumnRenamed("node", side), side)
+        for side in (left, right)
+    )
+
+
+def _settled(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The distinct links cut from their lineage, and a summary to compare rounds by."""
+    links = links.distinct().checkpoint()
+    summary = links.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))
+    ).first()
+    return links, tuple(summary)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    lowest = both.groupBy("node").agg(F.min("low").alias("lowest"))
+    return (
+        both.join(lowest, "node")
+        .where("low > node")
+        .select(F.col("low").alias("node"), F.least("lowest", "node").alias("low"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("node").agg(F.min("low").alias("lowest"))
+    return (
+        links.join(lowest, "node")
+        .select(F.when(F.col("low") == F.col("lowest"), F.col("node")).otherwise(F.col("low")).alias("node"), F.col("lowest").alias("low"))
+    )
