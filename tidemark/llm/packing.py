@@ -18,8 +18,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -86,11 +85,11 @@ def pack_documents(
 def _pieces(
     batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, length: int, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
-    encode = WordEncoder(Tokenizer.from_str(tokenizer))
+    encode, end = _encoder(tokenizer), np.array([end_id], "<u4").tobytes()
     for batch in small_batches(batches, limit=2 << 20):
         rows, columns = [], []
-        for row, ids in enumerate(encode(batch["text"].to_pylist())):
-            numbers = np.array([*ids, end_id], "<u4")
+        for row, text in enumerate(batch["text"].to_pylist()):
+            numbers = np.frombuffer(encode(text or "") + end, "<u4")
             for start in range(0, len(numbers), length):
                 part = numbers[start : start + length].tobytes()
                 units = -(-len(part) // 4 * UNITS // length)
@@ -105,22 +104,39 @@ def _pieces(
 
 
 class WordEncoder:
-    """Token ids of texts from the ids of their words, each encoded once.
+    """Token ids of texts as little-endian 32-bit numbers, from words that are each encoded once.
 
-    It suits tokenizers that drop white space and never join what it parts.
+    That holds for tokenizers that drop white space and case and part
+    punctuation from letters; with others, whole texts are encoded.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.ids = tokenizer, Remembered(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+        self.tokenizer = tokenizer
+        self.ids = Remembered(self._word, limit=1_000_000)
+        sample, parts = "Ab, c. Déjà", ["ab", ",", "c", ".", "déjà"]
+        self.by_word = self._encoded(sample) == b"".join(map(self._encoded, parts))
 
-    def __call__(self, texts: list[str | None]) -> Iterator[list[int]]:
-        for text in texts:
-            yield list(chain.from_iterable(map(self.ids.__getitem__, self.words(text or ""))))
-
-    @staticmethod
-    def words(text: str) -> list[str]:
+    def __call__(self, text: str) -> bytes:
         # str.split() also parts words at these four characters, which are no white space to tokenizers
-        return [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        if not self.by_word or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._encoded(text)
+        return b"".join(map(self.ids.__getitem__, text.split()))
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if word[-1] in ",.;:!?" and word[-2:-1].isalpha():
+            return self.ids[word[:-1]] + self.ids[word[-1]]
+        if word.isalpha() and max(word) < "\u0100" and not word.islower():
+            return self.ids[word.lower()]
+        return self._encoded(word)
+
+
+@cache
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that later ones know the words."""
+    return WordEncoder(Tokenizer.from_str(tokenizer))
 
 
 def plan_patterns(demand: dict[int, int], capacity: int) -> list[Pattern]:
