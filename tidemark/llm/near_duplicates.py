@@ -41,7 +41,7 @@ BAND, STEP = 8, 4  # registers in a band, and from one band's start to the next
 BASE = 1.2
 SHIFT = 20  # keeps the registers of all sets of up to 2**32 shingles within a byte
 FACTORS = np.random.default_rng(7).integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
-SPREADS = 6  # standard deviations that an estimate may lie below the threshold
+SPREADS = 4  # standard deviations that an estimate may lie below the threshold
 
 
 def near_duplicates(
@@ -137,13 +137,13 @@ def _each_with_one(members: DataFrame, seed: int) -> DataFrame:
 
 
 def _each_with_each(members: DataFrame) -> DataFrame:
-    """All pairs that share a band and lie in different components."""
-    other = members.select("band", F.col("node").alias("b"), F.col("label").alias("other"))
+    """All pairs that share a band and lie in different components, each made in one band only."""
+    bands = members.groupBy("node").agg(F.array_sort(F.collect_set("band")).alias("bands"))  # REGISTERS / STEP at most
+    ones = members.join(bands, "node").select("band", F.struct("node", "label", "bands").alias("a"))
     return (
-        members.withColumnRenamed("node", "a")
-        .join(other, "band")
-        .where("a < b AND label <> other")
-        .select("a", "b")
+        ones.join(ones.withColumnRenamed("a", "b"), "band")
+        .where("a.node < b.node AND a.label <> b.label AND array_intersect(a.bands, b.bands)[0] = band")
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
 
 
