@@ -23,6 +23,8 @@ from tidemark.llm.storage import working_folder, working_table
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # without this every partition of the state reserves megabytes of disk that it may never fill
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
