@@ -110,7 +110,14 @@ def fit_toxicity(
         partial(_vectors, idf=idf), "doc_id long, toxic int, terms array<int>, weights array<double>"
     ).collect()  # ``sample`` rows at most
     examples = [Example(r.doc_id, r.toxic, dict(zip(r.terms, r.weights, strict=True))) for r in rows]
-    return ToxicityModel(idf, sorted(examples, key=lambda e: (max(e.terms, key=e.terms.get), e.doc_id)), neighbours)
+    return ToxicityModel(idf, sorted(examples, key=_likeness), neighbours)
+
+
+def _likeness(example: Example) -> tuple:
+    """A key that puts similar examples side by side, so that the index can skip whole blocks."""
+    rest = max(example.terms)
+    weight, term = max(((w, k) for k, w in example.terms.items() if k != rest), default=(0.0, -1))
+    return term, weight, example.doc_id
 
 
 def score_toxicity(
