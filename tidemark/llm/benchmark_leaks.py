@@ -69,9 +69,9 @@ def benchmark_leaks(
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     found = _windows(texts.where("doc_id IS NOT NULL"), "doc_id", words, bitmap)
-    matches = found.join(
-        items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}), "window"
-    ).withColumn("shift", F.col("place") - F.col("item_place"))
+    item_windows = items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    matches = working_table(found.join(item_windows, "window").select("*", shift), "leaks-matches")
     passage = ["doc_id", "item_id", "shift"]
     values = (
         matches.select(*passage, F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
