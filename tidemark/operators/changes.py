@@ -32,12 +32,14 @@ def impacted_keys(
     facts: DataFrame,
     fact_key: str,
     watermark,
-    dimensions: Sequence[tuple[DataFrame, str]],
+    dimensions: Sequence[tuple],
     change_column: str = "ingested_at",
 ) -> DataFrame:
     """Distinct non-NULL fact keys changed after ``watermark``, or whose
     dimension row (matched on the named foreign key) changed after it.
 
+    A dimension is ``(rows, foreign key)``, with a watermark of its own as a
+    third member where its feed has come further or less far than the facts.
     Each dimension test is a left-semi join on the changed dimension keys, so
     it needs no distinct on the dimension side.  With no watermark every
     non-NULL key is impacted.
@@ -46,8 +48,9 @@ def impacted_keys(
     if watermark is None:
         return keyed.select(fact_key).distinct()
     parts = [changed_since(keyed, change_column, watermark).select(fact_key)]
-    for dim, fk in dimensions:
-        changed = changed_since(dim.where(F.col(fk).isNotNull()), change_column, watermark)
+    for dim, fk, *own in dimensions:
+        since = own[0] if own else watermark
+        changed = changed_since(dim.where(F.col(fk).isNotNull()), change_column, since)
         parts.append(keyed.join(changed.select(fk), on=fk, how="left_semi").select(fact_key))
     out = parts[0]
     for p in parts[1:]:
@@ -163,3 +166,39 @@ class Watermarks:
         self.spark.createDataFrame([(job, watermark, run_id)], WATERMARK_SCHEMA).write.mode(
             "append"
         ).parquet(self.path)
+
+
+BATCH_SCHEMA = StructType(
+    [
+        StructField("job", StringType(), False),
+        StructField("received_at", TimestampType(), True),
+        StructField("source_file", StringType(), True),
+    ]
+)
+
+
+class LateBatchError(ValueError):
+    """A file turned up that should have been applied before files already applied."""
+
+
+class AppliedBatches:
+    """The delivered files each job has applied, to tell late files from repeated ones."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root}/applied_batches"
+
+    def require_known(self, job: str, rows: DataFrame) -> None:
+        """Raise if ``rows``, all at or before the watermark, hold a file never applied."""
+        known = read_table_or_empty(self.spark, self.path, BATCH_SCHEMA).where(F.col("job") == job)
+        files = ["received_at", "source_file"]
+        late = rows.select(files).distinct().join(known.select(files), files, "left_anti").first()
+        if late:
+            raise LateBatchError(
+                f"{job}: {late.source_file}, received {late.received_at}, arrived after later files were applied; "
+                "rebuild the table from all files in order"
+            )
+
+    def store(self, job: str, rows: DataFrame) -> None:
+        files = rows.select(F.lit(job).alias("job"), "received_at", "source_file").distinct()
+        files.coalesce(1).write.mode("append").parquet(self.path)

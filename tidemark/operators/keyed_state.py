@@ -109,17 +109,18 @@ def classify_batches(
     by_key = Window.partitionBy(*_identity_cols(key))
     in_order = by_key.orderBy("batch_at", "record_hash", "source_file")
     same_batch = by_key.orderBy("batch_at").rangeBetween(0, 0)
+    content = F.struct(*columns)  # compared itself: different contents may share a fingerprint
     # The finer ordering is computed first so the per-batch window reuses its sort.
     versions = (
         distinct.withColumn("_prev_at", F.lag("batch_at").over(in_order))
-        .withColumn("_min_hash", F.min("record_hash").over(same_batch))
-        .withColumn("_max_hash", F.max("record_hash").over(same_batch))
-        .withColumn("version_count", F.size(F.collect_set("record_hash").over(same_batch)))
+        .withColumn("_least", F.min(content).over(same_batch))
+        .withColumn("_greatest", F.max(content).over(same_batch))
+        .withColumn("version_count", F.size(F.collect_set(content).over(same_batch)))
         .withColumn("batch_line_count", F.sum("line_count").over(same_batch))
         # One representative row per (identity, batch): smallest fingerprint,
         # then smallest file name.
         .where(F.col("_prev_at").isNull() | (F.col("_prev_at") != F.col("batch_at")))
-        .withColumn("_conflict", F.col("_min_hash") != F.col("_max_hash"))
+        .withColumn("_conflict", ~F.col("_least").eqNullSafe(F.col("_greatest")))
     )
     accepted_order = by_key.orderBy("batch_at")
     accepted = versions.where(~F.col("_conflict"))
