@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.conftest import data_dir
@@ -42,7 +44,7 @@ CASES = {
     "provider_history": (reports.provider_history, R.PROVIDER_HISTORY),
     "conflicting_duplicates": (reports.conflicting_duplicates, R.CONFLICTING_DUPLICATES),
     "plan_state_cost_trend": (reports.plan_state_cost_trend, R.PLAN_STATE_COST_TREND),
-    "mask_member_claims": (reports.mask_member_claims, R.MASK_MEMBER_CLAIMS),
+    "mask_member_claims": (partial(reports.mask_member_claims, salt="made-up salt"), R.MASK_MEMBER_CLAIMS),
     "member_claims_as_of": (history.member_claims_as_of, R.MEMBER_CLAIMS_AS_OF),
     "restated_monthly_cost": (history.restated_monthly_cost, R.RESTATED_MONTHLY_COST),
     "impacted_claim_keys": (history.impacted_claim_keys, R.IMPACTED_CLAIM_KEYS),

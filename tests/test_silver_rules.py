@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+
+import pytest
 
 from tidemark.plans import claims as C
+from tidemark.plans.analytics import mask_member_claims
 from tidemark.plans.model import CLAIMS, MEMBERS, PROVIDERS
 
 UTC = dt.timezone.utc
@@ -15,61 +19,64 @@ def _bronze(spark, spec, rows, at):
     return spark.createDataFrame(data, spec.bronze_schema)
 
 
-def test_cleaning_drops_invalid_and_normalises_status(spark):
-    at = dt.datetime(2026, 1, 2, 8, 30, tzinfo=UTC)
-    claims = _bronze(
-        spark,
-        CLAIMS,
-        [
-            ("C1", "M1", "P1", "2026-01-05", "D1", "99213", 120.0, 95.0, " paid "),
-            ("C2", None, "P1", "2026-01-05", "D1", "99213", 120.0, 95.0, "paid"),
-            ("C3", "M1", "P1", "2026-01-05", "D1", "99213", 120.0, -5.0, "paid"),
-            ("C4", "M1", "P1", "TBD", "D1", "99213", None, 0.0, None),
-        ],
-        at,
-    )
-    rows = {r["claim_id"]: r for r in C.clean_claims(claims).collect()}
-    assert set(rows) == {"C1", "C4"}
-    assert rows["C1"]["claim_status"] == "PAID"
-    assert rows["C1"]["service_date"] == dt.date(2026, 1, 5)
-    assert rows["C4"]["service_date"] is None and rows["C4"]["claim_status"] is None
-    reasons = {r["claim_id"]: r["reject_reason"] for r in C.rejected_claims(claims).collect()}
-    assert reasons == {"C2": "missing_member_id", "C3": "negative_paid_amount"}
-
-
-def test_enrichment_joins_dimensions_and_derives_columns(spark):
-    claims = _bronze(
-        spark,
-        CLAIMS,
-        [
-            ("C1", "M1", "P1", "2026-01-05", "D1", "99213", 300.0, 240.0, "paid"),
-            ("C2", "M9", "P1", "2026-1-7", "D1", "99213", 150.0, 200.0, "paid"),
-        ],
-        dt.datetime(2026, 1, 2, 8, 30, tzinfo=UTC),
-    )
-    members = _bronze(
-        spark,
-        MEMBERS,
-        [("M1", "Ana Diaz", "1980-02-03", "F", "  san antonio ", " tx ", "PPO")],
-        dt.datetime(2026, 1, 2, 7, 0, tzinfo=UTC),
-    )
-    providers = _bronze(
-        spark,
-        PROVIDERS,
-        [("P1", "Clinic", " OB/GYN ", "1234567890", "austin", "TX")],
-        dt.datetime(2026, 1, 2, 6, 0, tzinfo=UTC),
+def _claim(claim_id, **changes):
+    """A valid claim, made up for the test, with some fields changed."""
+    fields = {
+        "claim_id": claim_id,
+        "member_id": "M7",
+        "provider_id": "P7",
+        "service_date": "2024-06-30",
+        "diagnosis_code": "J10.1",
+        "procedure_code": "80053",
+        "billed_amount": 500.0,
+        "paid_amount": 50.0,
+        "claim_status": "denied",
+    }
+    return tuple({**fields, **changes}.values())
+
+
+@pytest.mark.parametrize(
+    ("changes", "reason"),
+    [
+        ({}, None),
+        ({"paid_amount": 0.0}, None),
+        ({"service_date": "2024-02-30"}, None),
+        ({"provider_id": None}, "missing_provider_id"),
+        ({"paid_amount": -0.01}, "negative_paid_amount"),
+    ],
+)
+def test_claims_are_kept_or_rejected_with_a_reason(spark, changes, reason):
+    claims = _bronze(spark, CLAIMS, [_claim("A", **changes)], dt.datetime(2024, 7, 1, tzinfo=UTC))
+    kept, rejected = C.clean_claims(claims).collect(), C.rejected_claims(claims).collect()
+    assert [r.reject_reason for r in rejected] == ([reason] if reason else [])
+    assert len(kept) == (reason is None)
+    if kept and "service_date" in changes:
+        assert kept[0].service_date is None  # no such day
+
+
+def test_high_cost_starts_at_the_threshold_and_the_latest_change_counts(spark):
+    june, july = dt.datetime(2024, 6, 30, tzinfo=UTC), dt.datetime(2024, 7, 31, 12, tzinfo=UTC)
+    claims = _bronze(spark, CLAIMS, [_claim("below", paid_amount=199.99), _claim("at", paid_amount=200.0)], june)
+    members = _bronze(spark, MEMBERS, [], june)
+    providers = _bronze(spark, PROVIDERS, [("P7", "Lakeside", "  urology", "1112223334", " Reno", "nv ")], july)
+    rows = {r.claim_id: r for r in C.build_member_claims(claims, members, providers).collect()}
+    assert {k: r.is_high_cost_claim for k, r in rows.items()} == {"below": False, "at": True}
+    assert {k: r.patient_responsibility for k, r in rows.items()} == {"below": 300.01, "at": 300.0}
+    for row in rows.values():
+        assert row.last_touched_at == july.replace(tzinfo=None)  # the provider is newer than its claims
+        assert (row.member_name, row.provider_specialty, row.provider_state) == (None, "Urology", "NV")
+
+
+def test_the_mask_salt_shows_neither_in_rows_nor_in_the_plan(spark, capsys):
+    at = dt.datetime(2024, 7, 1, tzinfo=UTC)
+    claims = C.build_member_claims(
+        _bronze(spark, CLAIMS, [_claim("A")], at), _bronze(spark, MEMBERS, [], at), _bronze(spark, PROVIDERS, [], at)
     )
-    rows = {r["claim_id"]: r for r in C.build_member_claims(claims, members, providers).collect()}
-    c1 = rows["C1"]
-    assert c1["member_name"] == "Ana Diaz" and c1["member_state"] == "TX"
-    assert c1["member_city"] == "San Antonio" and c1["provider_specialty"] == "Ob/gyn"
-    assert c1["patient_responsibility"] == 60.0 and c1["is_high_cost_claim"] is True
-    assert c1["claim_month"] == dt.date(2026, 1, 1)
-    assert c1["last_touched_at"] == dt.datetime(2026, 1, 2, 8, 30)
-    c2 = rows["C2"]
-    assert c2["member_name"] is None and c2["provider_name"] == "Clinic"
-    assert c2["patient_responsibility"] == -50.0 and c2["is_high_cost_claim"] is True
-    assert c2["service_date"] == dt.date(2026, 1, 7)
+    masked = mask_member_claims(claims, "made-up salt")
+    row = masked.first()
+    masked.explain(True)
+    assert row.member_key == hashlib.sha256(b"made-up salt|M7").hexdigest()
+    assert "made-up salt" not in capsys.readouterr().out + str(row)
 
 
 def test_salted_enrichment_equals_plain_join(spark):

@@ -53,12 +53,8 @@ def sample_per_group(
     )
     scored = scored.join(sizes, group)
     candidates = scored.where(F.col("_u") < F.col("_p"))
-    short = (
-        candidates.groupBy(group, "_k")
-        .agg(F.count(F.lit(1)).alias("_got"))
-        .where(F.col("_got") < F.col("_k"))
-        .select(group)
-    )
+    drawn = candidates.groupBy(group).agg(F.count(F.lit(1)).alias("_got"))
+    short = sizes.join(drawn, group, "left").where(F.coalesce("_got", F.lit(0)) < F.col("_k")).select(group)
     extra = scored.join(short, group, "left_semi").where(F.col("_u") >= F.col("_p"))
     pool = candidates.unionByName(extra)
     w = Window.partitionBy(group).orderBy("_u", row_id)

@@ -468,7 +468,7 @@ LEFT JOIN report prev
 WHERE cur.claim_month IS NOT NULL"""
 
 MASK_MEMBER_CLAIMS = WITH_MEMBER_CLAIMS + """
-SELECT claim_id, sha256('tidemark-default-salt' || '|' || member_id) AS member_key,
+SELECT claim_id, sha256('made-up salt' || '|' || member_id) AS member_key,
        CAST(year(date_of_birth) AS INTEGER) AS birth_year, gender, member_state, plan_id,
        provider_id, claim_month, claim_status, billed_amount, paid_amount
 FROM member_claims"""

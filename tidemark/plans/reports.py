@@ -8,6 +8,8 @@ always reflects every delivered batch.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -329,15 +331,15 @@ def claim_lag_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-# Salt used when the session does not provide one under this setting.  Set a
-# secret value in production; the salt is never written to any output.
+# The secret that makes member keys stable between runs.  Without it every run
+# draws a new one, and its keys fit no other run's.
 MASK_SALT_SETTING = "spark.tidemark.mask.salt"
 
 
 def mask_member_claims(spark: SparkSession, feed_dir: str, salt: str | None = None) -> DataFrame:
     """Enriched claims shareable without member-identifying fields."""
     if salt is None:
-        salt = spark.conf.get(MASK_SALT_SETTING, "tidemark-default-salt")
+        salt = spark.conf.get(MASK_SALT_SETTING, None) or secrets.token_hex(32)
     return A.mask_member_claims(member_claims(spark, feed_dir), salt)
 
 
