@@ -8,14 +8,16 @@ register about as often as their Jaccard similarity says.
 
 1. Documents with the same set collapse into one node, whatever their number.
 2. Runs of registers are the bands.  Nodes that share a band are candidates:
-   first each with the smallest node of the band, which joins a large group
-   of copies by as many pairs as it has members.
+   first each with the band's hub, the node that shares its bands with the
+   most others.  The hub of a large group of copies is close to nearly all of
+   them, so as many pairs as the group has members join it.
 3. A pair goes on if the likeliest similarity, given both set sizes and how
    the registers compare, is not clearly below the threshold.
 4. The full sets decide.
-5. What shares a band but is not connected yet is paired in the same way, at
-   first with other members of the band, at last each with each.  No pair of
-   nodes with a common band is left out, save those already connected.
+5. What shares a band but is not connected yet is compared by full sets, block
+   by block: a node with the whole cluster of the others, where a cluster is a
+   connected group and the nodes that were only tested against it.  So no pair
+   of nodes with a common band is left out, save those already connected.
 
 Two sets at the threshold of 0.8 share a band with a probability above
 0.9999, and more similar ones almost surely.
@@ -42,6 +44,7 @@ BASE = 1.2
 SHIFT = 20  # keeps the registers of all sets of up to 2**32 shingles within a byte
 FACTORS = np.random.default_rng(7).integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
 SPREADS = 4  # standard deviations that an estimate may lie below the threshold
+BLOCK = 256 << 10  # bytes of shingle sets compared at once with as many others
 
 
 def near_duplicates(
@@ -86,7 +89,7 @@ def near_duplicates(
 
 
 def _linked(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(node, label)`` of the nodes that have links."""
+    """``(node, label)`` of the nodes that share a band with others."""
     wrapped = F.concat("registers", F.substring("registers", 1, BAND))
     bands = nodes.select(
         "node",
@@ -94,59 +97,82 @@ def _linked(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
             F.array(*[F.xxhash64(F.lit(at), F.substring(wrapped, at + 1, BAND)) for at in range(0, REGISTERS, STEP)])
         ).alias("band"),
     )
-    shared = bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    members = working_table(bands.join(shared, "band").select("band", "node", "lead"), "near-duplicates-bands")
-    involved = members.select("node").distinct()
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = working_table(bands.join(shared, "band"), "near-duplicates-bands")
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
     sets = working_table(
         texts.where("id IS NOT NULL")
-        .join(involved.withColumnRenamed("node", "id"), "id", "left_semi")
+        .join(company.select(F.col("node").alias("id")), "id", "left_semi")
         .dropDuplicates(["id"])
         .mapInArrow(partial(_sets, width=words), "node long, members binary"),
         "near-duplicates-sets",
     )
-    confirm = partial(_confirmed, nodes=nodes, sets=sets, percent=percent)
-
-    links = confirm(members.where("lead < node").select(F.col("lead").alias("a"), F.col("node").alias("b")))
-    for seed in (1, 2, None):
-        labels = working_table(connected_components(links, "a", "b"), "near-duplicates-labels")
-        open_members = _open_members(members.select("band", "node"), labels)
-        if open_members.isEmpty():
-            return labels
-        pairs = _each_with_each(open_members) if seed is None else _each_with_one(open_members, seed)
-        links = links.unionByName(confirm(pairs))
-    return connected_components(links, "a", "b")
-
-
-def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the bands that hold more than one component."""
-    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    split = labelled.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    return working_table(labelled.join(split.select("band"), "band"), "near-duplicates-open")
-
-
-def _each_with_one(members: DataFrame, seed: int) -> DataFrame:
-    """Pairs of each member with one member of its band, picked by hash."""
-    picked = members.groupBy("band").agg(
-        F.min_by(F.struct("node", "label"), F.xxhash64("node", "band", F.lit(seed))).alias("one")
+    hubs = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("hub"))
+    led = members.join(hubs, "band")
+    spokes = led.where("node <> hub.node").select("node", F.col("hub.node").alias("hub"))
+    pairs = spokes.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    links = _confirmed(pairs, nodes, sets, percent)
+
+    labels = working_table(
+        sets.select("node", F.octet_length("members").cast("long").alias("bytes"))
+        .join(connected_components(links, "a", "b"), "node", "left")
+        .select("node", "bytes", F.coalesce("label", "node").alias("label"), F.col("label").isNull().alias("alone")),
+        "near-duplicates-labels",
     )
-    return (
-        members.join(picked, "band")
-        .where(F.col("label") != F.col("one.label"))
-        .select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"))
+    nearest = led.groupBy("node").agg(F.max("hub").alias("hub")).select("node", F.col("hub.node").alias("hub"))
+    placed = working_table(
+        labels.join(nearest, "node")
+        .join(labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hub")
+        .withColumn("cluster", F.when(F.col("alone"), F.col("hub_label")).otherwise(F.col("label")))
+        .drop("hub", "hub_label"),
+        "near-duplicates-clusters",
     )
+    tests = working_table(_open_tests(members.where("size > 2"), placed), "near-duplicates-open")
+    merged = connected_components(_linked_to_clusters(tests, placed, sets, percent), "a", "b").toDF("label", "merged")
+    return labels.join(merged, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
+
 
+def _open_tests(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """``(node, bytes, total, cluster)``: nodes and the clusters that they must be compared with.
 
-def _each_with_each(members: DataFrame) -> DataFrame:
-    """All pairs that share a band and lie in different components, each made in one band only."""
-    bands = members.groupBy("node").agg(F.array_sort(F.collect_set("band")).alias("bands"))  # REGISTERS / STEP at most
-    ones = members.join(bands, "node").select("band", F.struct("node", "label", "bands").alias("a"))
+    Of two clusters that share a band, the members of the smaller one there are
+    compared with the larger one.  Within a cluster, only nodes without links are.
+    """
+    totals = placed.groupBy("cluster").agg(F.sum("bytes").alias("total"))
+    tagged = members.select("band", "node").join(
+        placed.join(totals, "cluster").select("node", "bytes", "alone", F.struct("total", "cluster").alias("own")), "node"
+    )
+    others = tagged.groupBy("band", F.col("own").alias("other")).agg(F.count(F.lit(1)).alias("present"))
     return (
-        ones.join(ones.withColumnRenamed("a", "b"), "band")
-        .where("a.node < b.node AND a.label <> b.label AND array_intersect(a.bands, b.bands)[0] = band")
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        tagged.join(others, "band")
+        .where("own < other OR (own = other AND alone AND present > 1)")
+        .select("node", "bytes", "other.*")
+        .distinct()
     )
 
 
+def _linked_to_clusters(tests: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of labels between which the full sets show a link.
+
+    Both sides are dealt into blocks of about ``BLOCK`` bytes, and a row holds
+    two blocks, so that no row is made for a single pair of texts.
+    """
+    blocks = tests.groupBy("cluster").agg(
+        F.ceil(F.sum("bytes") / BLOCK).alias("asking"), F.ceil(F.first("total") / BLOCK).alias("held")
+    )
+    labelled = sets.join(placed.select("node", "label"), "node")
+
+    def dealt(frame: DataFrame, count: str, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("node"), F.col(count)).alias(f"{name}_part")
+        block = F.collect_list(F.struct("label", "members")).alias(name)
+        rows = frame.select("node", "cluster").join(blocks, "cluster").join(labelled, "node")
+        return rows.groupBy("cluster", "held", part).agg(block)
+
+    asking = dealt(tests, "asking", "a").withColumn("b_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("held") - 1)))
+    both = asking.join(dealt(placed, "held", "b").drop("held"), ["cluster", "b_part"]).select("a", "b")
+    return working_table(both.mapInArrow(partial(_block_links, percent=percent), "a long, b long"), "near-duplicates-links")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
 
@@ -241,3 +267,25 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             common = len(np.intersect1d(a, b, assume_unique=True))
             linked.append(100 * common >= percent * (len(a) + len(b) - common))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of different labels with a link between a text of block ``a`` and one of block ``b``."""
+
+    def unpacked(block: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+        members = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.values.field("members")]
+        return block.values.field("label").to_numpy(), members
+
+    for batch in batches:
+        linked = set()
+        for a, b in zip(batch["a"], batch["b"], strict=True):
+            (labels_a, sets_a), (labels_b, sets_b) = unpacked(a), unpacked(b)
+            sizes = np.array([len(x) for x in sets_b])
+            vocabulary, places = np.unique(np.concatenate(sets_b), return_inverse=True)
+            for label, members in zip(labels_a.tolist(), sets_a, strict=True):
+                nearest = members[np.minimum(np.searchsorted(members, vocabulary), len(members) - 1)]
+                common = np.add.reduceat((nearest == vocabulary)[places].astype(np.int32), np.cumsum(sizes) - sizes)
+                similar = 100 * common >= percent * (len(members) + sizes - common)
+                linked.update((label, other) for other in set(labels_b[similar].tolist()) - {label})
+        ones, others = zip(*linked, strict=True) if linked else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(ones, pa.int64()), pa.array(others, pa.int64())], ["a", "b"])
