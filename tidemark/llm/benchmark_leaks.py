@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import working_table
-from tidemark.llm.texts import Remembered, encoded, shingle_codes, small_batches
+from tidemark.llm.texts import Remembered, shingle_codes, small_batches
 
 BITS = 2**22
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d]+|[.!?:\n]")
@@ -103,52 +103,62 @@ def _windows(texts: DataFrame, key: str, words: int, bitmap: np.ndarray | None =
 
 
 def _token_code(token: str) -> int:
-    code = xxhash.xxh3_64_intdigest(token.lower().encode("utf-8", "surrogatepass")) & ~7
     if token in ".!?:\n":
         return BREAK
+    lower = token.lower()
+    code = xxhash.xxh3_64_intdigest(lower) & ~7
     if token[0].isdigit():
         return code | DIGITS
-    if token.lower() in UNITS:
+    if lower in UNITS:
         return code | MEASURE
     return code | CAPITAL if token[0].isupper() else code
 
 
-def template(text: str | None, codes: Remembered) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the template's words, and of the values behind its placeholders (0 for plain words).
+def _chunk_codes(chunk: str) -> bytes:
+    """Codes of the tokens in a run of text without white space."""
+    tokens = [chunk] if chunk.isalpha() else TOKEN.findall(chunk)
+    return b"".join([_token_code(token).to_bytes(8, "little") for token in tokens])
+
+
+def templates(texts: list[str | None], codes: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all templates: number of their text, code, and value behind the placeholder (0 for plain words).
 
     A name is a capitalised word that doesn't begin a sentence; a unit follows
     a number.
     """
-    raw = encoded(TOKEN.findall(text or ""), codes)
-    kinds, raw = raw & np.uint64(7), raw & ~np.uint64(7)
-    before = np.concatenate([[BREAK], kinds[:-1]]) if len(kinds) else kinds
-    number, name, unit = kinds == DIGITS, (kinds == CAPITAL) & (before != BREAK), (kinds == MEASURE) & (before == DIGITS)
-    words = np.select([number, name, unit], [NUMBER, NAME, UNIT], raw)
+    start = np.uint64(BREAK).tobytes()
+    parts = [start + b"".join(map(codes.__getitem__, (text or "").replace("\n", " . ").split())) for text in texts]
+    raw = np.frombuffer(b"".join(parts), np.uint64)
+    owners = np.repeat(np.arange(len(parts)), [len(part) // 8 for part in parts])
+    kinds = (raw & np.uint64(7)).astype(np.uint8)
+    number, name, unit = kinds == DIGITS, kinds == CAPITAL, kinds == MEASURE
+    name[1:] &= kinds[:-1] != BREAK
+    unit[1:] &= number[:-1]
+    raw = raw & ~np.uint64(7)
     values = np.where(number | name | unit, raw, np.uint64(0))
-    return words[kinds != BREAK], values[kinds != BREAK]
+    for slots, placeholder in ((number, NUMBER), (name, NAME), (unit, UNIT)):
+        raw[slots] = placeholder
+    words = kinds != BREAK
+    return owners[words], raw[words], values[words]
 
 
 def _found(batches: Iterator[pa.RecordBatch], words: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    codes = Remembered(_token_code)
-    for batch in small_batches(batches):
-        rows, windows, places, slots = [], [], [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            found, values = template(text, codes)
-            if len(found) < words:
-                continue
-            hashes = shingle_codes(found, words).view(np.int64)
-            at = np.arange(len(hashes))
-            if bitmap is not None:
-                bit = hashes & (BITS - 1)
-                at = np.flatnonzero(bitmap[bit >> 6] >> (bit & 63) & 1)
-            rows += [row] * len(at)
-            windows += hashes[at].tolist()
-            places += at.tolist()
-            slots += [[int(v) for v in values[k : k + words].view(np.int64) if v] for k in at]
+    codes = Remembered(_chunk_codes)
+    for batch in small_batches(batches, limit=1 << 20):
+        owners, template, values = templates(batch["text"].to_pylist(), codes)
+        if len(template) < words:
+            continue
+        hashes = shingle_codes(template, words).view(np.int64)
+        within = owners[: len(hashes)] == owners[words - 1 :]
+        if bitmap is not None:
+            bit = hashes & (BITS - 1)
+            within &= (bitmap[bit >> 6] >> (bit & 63) & 1).astype(bool)
+        at = np.flatnonzero(within)
+        slots = [[int(v) for v in values[k : k + words].view(np.int64) if v] for k in at]
         columns = [
-            batch[0].take(pa.array(rows, pa.int64())),
-            pa.array(windows, pa.int64()),
-            pa.array(places, pa.int64()),
+            batch[0].take(pa.array(owners[at])),
+            pa.array(hashes[at]),
+            pa.array(at - np.searchsorted(owners, owners[at])),
             pa.array(slots, pa.list_(pa.int64())),
         ]
         yield pa.RecordBatch.from_arrays(columns, [batch.schema.names[0], "window", "place", "slots"])

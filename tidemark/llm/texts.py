@@ -51,10 +51,11 @@ def shingle_codes(words: np.ndarray, width: int) -> np.ndarray:
     if not width:
         return words
     runs = len(words) - width + 1
-    codes = np.zeros(runs, np.uint64)
-    for k in range(width):
-        codes = mixed(codes + words[k : k + runs])
-    return codes
+    codes = words[:runs].copy()
+    for k in range(1, width):
+        codes *= np.uint64(0x9E3779B97F4A7C15)
+        codes += words[k : k + runs]
+    return mixed(codes)
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
