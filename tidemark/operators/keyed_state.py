@@ -241,3 +241,26 @@ def conflicting_keys(classified: DataFrame, key: str) -> DataFrame:
         F.col("batch_line_count").alias("line_count"),
         F.col("version_count").cast("long").alias("version_count"),
     )
+
+
+def latest_delivered(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], arrival: str) -> tuple[DataFrame, DataFrame]:
+    """The row that each combination of ``keys`` was last delivered with, and the rows that can't be applied.
+
+    Unlike the change-only upsert, every delivery counts, the unchanged ones
+    too.  Rows with a NULL key, and different contents for the same keys in one
+    batch (rows of one ``arrival``), go to the second frame and leave the row
+    of earlier batches in place.
+    """
+    lines = rows.select(*columns, arrival).distinct()
+    keyed = F.lit(True)
+    for key in keys:
+        keyed &= F.col(key).isNotNull()
+    contents = lines.where(keyed).groupBy(*keys, arrival).agg(F.count(F.lit(1)).alias("contents"), F.first(F.struct(*columns)).alias("row"))
+    latest = (
+        contents.where("contents = 1")
+        .groupBy(*keys)
+        .agg(F.max_by("row", arrival).alias("row"), F.max(arrival).alias(arrival))
+        .select("row.*", arrival)
+    )
+    conflicts = lines.join(contents.where("contents > 1"), [*keys, arrival], "left_semi")
+    return latest, conflicts.unionByName(lines.where(~keyed))
