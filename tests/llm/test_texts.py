@@ -14,7 +14,7 @@ from tidemark.llm.languages import UNDETERMINED, identify_languages, language_pr
 from tidemark.llm.packing import pack_documents, plan_patterns
 from tidemark.llm.queries import tokenizer_json
 from tidemark.llm.token_counts import WORD_START, WordSplitter, count_tokens, ranked_vocabulary
-from tidemark.llm.toxicity import BlockIndex, fit_toxicity, score_toxicity
+from tidemark.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
 def test_languages_are_told_apart_and_letterless_texts_are_not(spark):
@@ -55,18 +55,30 @@ def test_toxic_words_are_learned_and_evidence_is_given(spark):
     assert {r.score for r in score_toxicity(documents(spark, texts), nothing).collect()} == {0.0}
 
 
-def test_block_index_finds_the_nearest_exactly():
+def test_few_toxic_examples_are_enough(spark):
+    words = [" ".join(invented_text(30, seed)) for seed in range(40)]
+    texts = [f"{text} nastyword {text}" if k % 20 == 0 else text for k, text in enumerate(words)]
+    labels = spark.createDataFrame([(k, int(k % 20 == 0)) for k in range(40)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, texts), labels, neighbours=2)
+    new = ["quite another nastyword here", words[3]]
+    toxic, clean = sorted(score_toxicity(documents(spark, new), model).collect())
+    assert toxic.score > 0.9 and sorted(toxic.evidence) == [0, 20] and clean.score < 0.5
+
+
+def test_nearest_examples_are_found_exactly():
     random_ = np.random.default_rng(4)
-    dense = random_.random((500, 20)) * (random_.random((500, 20)) < 0.2)
-    dense[:, 0] += 0.01
-    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    vectors = [{int(k): row[k] for k in np.flatnonzero(row)} for row in dense]
-    index = BlockIndex(vectors, 20)
-    for query in vectors[:50]:
-        row = np.zeros(20)
-        row[list(query)] = list(query.values())
-        _, cosines = index.nearest(query, 7)
-        assert np.allclose(cosines, np.sort(dense @ row)[::-1][:7])
+    dense = random_.integers(1, 5, (500, 40)) * (random_.random((500, 40)) < np.linspace(0.01, 0.5, 40))
+    dense[:, 39] += 1
+    weights = random_.random(40) + 0.1
+    rows, numbers = np.nonzero(dense)
+    sizes = np.bincount(rows, minlength=500)
+    model = ToxicityModel(np.arange(40), weights, np.arange(500), rows[:500] > 0, sizes, numbers, dense[rows, numbers], 7)
+    unit = dense * weights / np.linalg.norm(dense * weights, axis=1, keepdims=True)
+    queries = [np.repeat(np.arange(40), row) for row in dense[:200]]
+    for row, cosines in zip(unit, model.cosines(queries), strict=False):
+        assert np.allclose(cosines, unit @ row, atol=1e-6)
+        _, nearest = model.judged(cosines)
+        assert np.allclose((unit @ row)[nearest], np.sort(unit @ row)[::-1][:7], atol=1e-6)
 
 
 @pytest.fixture(scope="module")

@@ -2,62 +2,161 @@
 
 A bounded sample of labelled documents provides the examples.  The terms of a
 text are its words and the starts of its words, so that inflected and compound
-forms count; those that mark toxic examples make up the vocabulary.  All other
-words of a text form one further term, the rest.  Texts are TF-IDF vectors
-over these terms, with document frequencies from the whole corpus.
-
-The examples most similar by cosine are found exactly, with an inverted index
-in blocks: each term's largest weight in a block bounds the similarities
-there, and blocks are read from the highest bound down until none can hold a
-nearer example.  The examples vote with weights that fall with the distance.
+forms count.  Texts are TF-IDF vectors over all terms of the examples, with
+document frequencies from the whole corpus.  Terms more frequent in toxic than
+in clean examples weigh more; that compares rates, which don't depend on the
+number of labels, and takes no term away.
+
+The examples most similar by cosine are found exactly: products over terms
+that many examples hold are made as a matrix product for many texts at once,
+the others from an inverted index.  The examples vote with weights that fall
+with the distance.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain
-from typing import NamedTuple
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import working_table
-from tidemark.llm.texts import Remembered, small_batches
+from tidemark.llm.texts import small_batches
 
 WORD = re.compile(r"\w+")
 STARTS = range(4, 9)  # lengths of the word starts that are terms
-BLOCK = 64  # examples in a block of the index
-REST = 0.02  # weight of the rest: the share of marking words that counts as much as all others
+COMMON = 32  # a term that one in so many examples holds is part of the matrix product
+TOGETHER = 128  # texts in one matrix product
+PLAIN = 0.001  # weight of terms that don't mark toxic examples; a term in all of these and no clean one has 1 more
 CLOSEST = 0.01  # added to distances, so that an equal example doesn't outvote all others
 
 
-class Example(NamedTuple):
-    doc_id: int
-    toxic: int
-    terms: dict[int, float]  # weight by term number; the last term is the rest
+def terms_of(word: str) -> tuple[str, ...]:
+    return (word, *(f"{word[:n]}*" for n in STARTS if len(word) > n))
 
 
-class ToxicityModel(NamedTuple):
-    idf: dict[str, float]
-    examples: list[Example]
-    neighbours: int
+class TermNumbers(dict):
+    """Numbers of the terms of each word, as 32-bit integers in bytes; ``codes`` are the sorted codes of all terms.
 
+    Words are looked up many at a time; beyond ``limit`` words it starts afresh.
+    """
 
-def terms_of(word: str) -> tuple[str, ...]:
-    return (word, *(f"{word[:n]}*" for n in STARTS if len(word) > n))
+    def __init__(self, codes: np.ndarray, limit: int = 400_000):
+        super().__init__()
+        self.codes, self.limit = codes, limit
+
+    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """For each text the numbers of its terms, repeated as they occur."""
+        words = [WORD.findall((text or "").lower()) for text in texts]
+        if len(self) > self.limit:
+            self.clear()
+        self._learn(list(set().union(*words).difference(self)))
+        for found in words:
+            yield np.frombuffer(b"".join(map(self.__getitem__, found)), np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        terms = list(map(terms_of, words))
+        codes = term_codes([term for group in terms for term in group])
+        at = np.searchsorted(self.codes, codes)
+        known = np.zeros(len(codes), bool)
+        if len(self.codes):
+            at = np.minimum(at, len(self.codes) - 1)
+            known = self.codes[at] == codes
+        numbers = at[known].astype(np.int32).tobytes()
+        ends = 4 * np.concatenate([[0], np.cumsum(known)])[np.cumsum([0, *map(len, terms)])]
+        for word, start, end in zip(words, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            self[word] = numbers[start:end]
+
+
+def term_codes(terms: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms)).view(np.int64)
+
+
+class ToxicityModel:
+    """Labelled examples as unit vectors, stored by term.
+
+    ``numbers`` and ``counts`` hold the terms of all examples, one example after
+    the other, and ``sizes`` how many of them each example has.
+    """
+
+    def __init__(
+        self,
+        codes: np.ndarray,
+        weights: np.ndarray,
+        ids: np.ndarray,
+        toxic: np.ndarray,
+        sizes: np.ndarray,
+        numbers: np.ndarray,
+        counts: np.ndarray,
+        neighbours: int = 15,
+    ):
+        self.codes, self.weights, self.ids, self.toxic, self.neighbours = codes, weights, ids, toxic, neighbours
+        rows = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)
+        self.lengths = np.sqrt(np.bincount(rows, (counts * weights[numbers]) ** 2, len(ids)))
+        self.lengths[self.lengths == 0] = 1
+        order = np.argsort(numbers, kind="stable")
+        self.rows, self.counts = rows[order], counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(codes)))])
+
+    @cached_property
+    def terms(self) -> TermNumbers:
+        return TermNumbers(self.codes)
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        """Weights in the unit vectors, in the order of ``rows``."""
+        return (self.counts * np.repeat(self.weights, np.diff(self.starts)) / self.lengths[self.rows]).astype(np.float32)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each term its row in the matrix of common terms, or -1; and that matrix, with a column per example."""
+        chosen = np.flatnonzero(np.diff(self.starts) * COMMON > len(self.ids))
+        place = np.full(len(self.codes), -1, np.int32)
+        place[chosen] = np.arange(len(chosen))
+        matrix = np.zeros((len(chosen), len(self.ids)), np.float32)
+        for k, term in enumerate(chosen):
+            held = slice(self.starts[term], self.starts[term + 1])
+            matrix[k, self.rows[held]] = self.values[held]
+        return place, matrix
+
+    def cosines(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Cosines of each text, given as the numbers of its terms, with all examples."""
+        place, matrix = self.common
+        for first in range(0, len(texts), TOGETHER):
+            part = texts[first : first + TOGETHER]
+            queries, rare = np.zeros((len(part), len(matrix)), np.float32), []
+            for k, numbers in enumerate(part):
+                terms, counts = np.unique(numbers, return_counts=True)
+                values = counts * self.weights[terms]
+                values /= np.sqrt(values @ values) or 1
+                at = place[terms]
+                queries[k, at[at >= 0]] = values[at >= 0]
+                rare.append((terms[at < 0], values[at < 0]))
+            for (terms, values), cosines in zip(rare, queries @ matrix, strict=True):
+                starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+                held = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+                yield cosines + np.bincount(self.rows[held], self.values[held] * np.repeat(values, sizes), len(self.ids))
+
+    def judged(self, cosines: np.ndarray) -> tuple[float, list[int]]:
+        """Share of toxic votes, and the ids of the nearest examples; of equally near ones the lowest."""
+        if not len(self.ids):
+            return 0.0, []
+        least = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else -1
+        near = np.flatnonzero(cosines >= least)
+        near = near[np.argsort(-cosines[near], kind="stable")][: self.neighbours]
+        votes = 1 / (1 - np.minimum(cosines[near], 1) + CLOSEST)
+        return float(min(votes @ self.toxic[near] / votes.sum(), 1)), self.ids[near].tolist()
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample: int = 20_000,
-    vocabulary: int = 1_000,
     neighbours: int = 15,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -65,9 +164,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``sample`` labelled rows, drawn evenly by a hash of their ids.
 
-    At most ``vocabulary`` terms are used.  Their document frequencies are
-    counted over all of ``docs``.  Labels that are NULL, or whose document is
-    missing or NULL, teach nothing.
+    Document frequencies of their terms are counted over all of ``docs``.
+    Labels that are NULL, or whose document is missing or NULL, teach nothing.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     chosen = (
@@ -81,43 +179,29 @@ def fit_toxicity(
     known = working_table(
         texts.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "toxicity-sample"
     )
-    totals = dict(known.groupBy("toxic").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    marking: list[str] = []
-    if toxic and clean:
-        share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-        lead = (F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(share * (1 - share) + 1e-9)
-        counts = (
-            known.mapInArrow(_term_counts, "term string, toxic long, clean long")
-            .groupBy("term")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        )
-        telling = lead * math.sqrt(toxic * clean / (toxic + clean))
-        marking = [
-            row.term
-            for row in counts.withColumn("telling", telling)
-            .where("toxic >= 3 AND telling > 4")
-            .orderBy(F.desc("telling"), "term")
-            .limit(vocabulary)
-            .collect()
-        ]
-    frequencies = (
-        texts.mapInArrow(partial(_frequencies, vocabulary=frozenset(marking)), "term string, n long").groupBy("term").agg(F.sum("n"))
+    totals = dict(known.groupBy(F.col("toxic") == 1).count().collect())
+    found = (
+        known.mapInArrow(_term_counts, "code long, toxic long, clean long")
+        .groupBy("code")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .toArrow()  # the terms of ``sample`` texts at most
     )
-    found = dict(frequencies.collect())  # one row per term of the vocabulary, and the number of texts
-    idf = {term: math.log((found.get("", 0) + 1) / (found.get(term, 0) + 1)) + 1 for term in marking}
-    rows = known.mapInArrow(
-        partial(_vectors, idf=idf), "doc_id long, toxic int, terms array<int>, weights array<double>"
-    ).collect()  # ``sample`` rows at most
-    examples = [Example(r.doc_id, r.toxic, dict(zip(r.terms, r.weights, strict=True))) for r in rows]
-    return ToxicityModel(idf, sorted(examples, key=_likeness), neighbours)
-
-
-def _likeness(example: Example) -> tuple:
-    """A key that puts similar examples side by side, so that the index can skip whole blocks."""
-    rest = max(example.terms)
-    weight, term = max(((w, k) for k, w in example.terms.items() if k != rest), default=(0.0, -1))
-    return term, weight, example.doc_id
+    order = np.argsort(found["code"].to_numpy())
+    codes, toxic, clean = (found[name].to_numpy()[order] for name in ("code", "toxic", "clean"))
+    shared = docs.sparkSession.sparkContext.broadcast(codes)
+    frequencies = texts.mapInArrow(partial(_frequencies, shared=shared), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    holding = np.zeros(len(codes) + 1)
+    holding[frequencies["term"].to_numpy()] = frequencies["n"].to_numpy()
+    weights = np.log((holding[-1] + 1) / (holding[:-1] + 1)) + 1
+    if len(totals) == 2:
+        # as if one more clean example held every term, so that rare ones don't count as toxic by chance
+        lead = np.sqrt(toxic / totals[True]) - np.sqrt((clean + 1) / (totals[False] + 1))
+        weights *= np.maximum(lead, 0) ** 2 + PLAIN
+    rows = known.mapInArrow(partial(_vectors, shared=shared), "doc_id long, toxic int, numbers binary, counts binary").toArrow()
+    rows = rows.sort_by("doc_id")
+    numbers, counts = (np.frombuffer(b"".join(rows[name].to_pylist()), np.int32) for name in ("numbers", "counts"))
+    sizes = np.array([len(part) // 4 for part in rows["numbers"].to_pylist()], int)
+    return ToxicityModel(codes, weights, rows["doc_id"].to_numpy(), rows["toxic"].to_numpy() == 1, sizes, numbers, counts, neighbours)
 
 
 def score_toxicity(
@@ -126,9 +210,9 @@ def score_toxicity(
     """``(doc_id, score, evidence)`` for each row of ``docs``.
 
     ``score`` is the weighted share of toxic votes, between 0 and 1;
-    ``evidence`` lists the ids of the nearest examples.  NULL and empty texts
-    are scored as texts without a marking term.  Without any example all
-    scores are 0.  Of equally near examples those read first vote.
+    ``evidence`` lists the ids of the nearest examples.  To NULL and empty
+    texts all examples are equally near.  Without any example all scores are 0.
+    Of equally near examples those with the lowest ids vote.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -137,108 +221,45 @@ def score_toxicity(
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    terms = Remembered(terms_of)
+    """Toxic and clean texts that hold each term."""
     for batch in small_batches(batches, limit=16 << 20):
-        counts = Counter(), Counter()
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-            words = set(WORD.findall(text.lower()))
-            counts[toxic == 1].update(set(chain.from_iterable(map(terms.__getitem__, words))))
-        clean, toxic = counts
-        found = list(clean | toxic)
-        columns = [pa.array(found, pa.string()), *(pa.array([c[t] for t in found], pa.int64()) for c in (toxic, clean))]
-        yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
-
-
-def _frequencies(batches: Iterator[pa.RecordBatch], vocabulary: frozenset[str]) -> Iterator[pa.RecordBatch]:
-    """Texts that hold each term; the empty term stands for all texts."""
-    terms = Remembered(lambda word: tuple(t for t in terms_of(word) if t in vocabulary))
-    counts: Counter[str] = Counter()
+        words = [list(set(WORD.findall(text.lower()))) for text in batch["text"].to_pylist()]
+        every = list(set().union(*words))
+        groups = list(map(terms_of, every))
+        codes, numbers = np.unique(term_codes([term for group in groups for term in group]), return_inverse=True)
+        ends = np.cumsum([0, *map(len, groups)]).tolist()
+        terms = {word: numbers[start:end] for word, start, end in zip(every, ends[:-1], ends[1:], strict=True)}
+        counts = np.zeros((2, len(codes)), np.int64)
+        for found, toxic in zip(words, batch["toxic"].to_pylist(), strict=True):
+            if found:
+                counts[int(toxic == 1), np.concatenate([terms[word] for word in found])] += 1  # once for repeated terms
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts[1]), pa.array(counts[0])], ["code", "toxic", "clean"])
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Texts that hold each term; the number after the last term stands for all texts."""
+    terms = TermNumbers(shared.value)
+    counts = np.zeros(len(shared.value) + 1, np.int64)
     for batch in small_batches(batches):
-        for text in batch["text"].to_pylist():
-            words = map(terms.__getitem__, WORD.findall((text or "").lower()))
-            counts.update({"", *chain.from_iterable(words)})
-    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
-
-
-class Vectorizer:
-    """TF-IDF vectors of unit length as weights by term number."""
-
-    def __init__(self, idf: dict[str, float]):
-        self.weights = list(idf.values())
-        number = {term: k for k, term in enumerate(idf)}
-        self.numbers = Remembered(lambda word: tuple(number[t] for t in terms_of(word) if t in number))
+        for numbers in terms.of(batch["text"].to_pylist()):
+            counts[numbers] += 1  # once for repeated terms
+        counts[-1] += len(batch)
+    held = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["term", "n"])
 
-    def __call__(self, text: str | None) -> dict[int, float]:
-        words = WORD.findall((text or "").lower())
-        counts = Counter(chain.from_iterable(map(self.numbers.__getitem__, words)))
-        vector = {k: n / len(words) * self.weights[k] for k, n in sorted(counts.items())}
-        vector[len(self.weights)] = REST
-        length = math.sqrt(sum(w * w for w in vector.values()))
-        return {k: w / length for k, w in vector.items()}
 
-
-def _vectors(batches: Iterator[pa.RecordBatch], idf: dict[str, float]) -> Iterator[pa.RecordBatch]:
-    vectorize = Vectorizer(idf)
+def _vectors(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    terms = TermNumbers(shared.value)
     for batch in small_batches(batches):
-        vectors = [vectorize(text) for text in batch["text"].to_pylist()]
-        terms, weights = pa.array([list(v) for v in vectors], pa.list_(pa.int32())), pa.array([list(v.values()) for v in vectors], pa.list_(pa.float64()))
-        ids = batch["doc_id"].cast(pa.int64())
-        yield pa.RecordBatch.from_arrays([ids, batch["toxic"], terms, weights], ["doc_id", "toxic", "terms", "weights"])
-
-
-class BlockIndex:
-    """Inverted index of unit vectors with the largest weight of each term in each block."""
-
-    def __init__(self, vectors: list[dict[int, float]], terms: int):
-        self.size = len(vectors)
-        blocks = -(-self.size // BLOCK)
-        self.largest = np.zeros((terms, blocks))
-        self.postings: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(blocks)]
-        for row, vector in enumerate(vectors):
-            block, at = divmod(row, BLOCK)
-            for term, weight in vector.items():
-                self.postings[block].setdefault(term, []).append((at, weight))
-                self.largest[term, block] = max(self.largest[term, block], weight)
-        self.arrays = [
-            {term: (np.array([p[0] for p in found]), np.array([p[1] for p in found])) for term, found in block.items()}
-            for block in self.postings
-        ]
-        del self.postings
-
-    def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` vectors nearest to ``query``; of equal ones those read first."""
-        bounds = np.array(list(query.values())) @ self.largest[list(query)]
-        rows, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(rows) == k and bounds[block] <= cosines[-1] + 1e-12:
-                break
-            found = np.zeros(min(BLOCK, self.size - block * BLOCK))
-            for term, weight in query.items():
-                if term in self.arrays[block]:
-                    at, weights = self.arrays[block][term]
-                    found[at] += weight * weights
-            rows, cosines = np.concatenate([rows, block * BLOCK + np.arange(len(found))]), np.concatenate([cosines, found])
-            best = np.argsort(-cosines, kind="stable")[:k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
+        found = [np.unique(numbers, return_counts=True) for numbers in terms.of(batch["text"].to_pylist())]
+        columns = [pa.array([part[k].astype(np.int32).tobytes() for part in found], pa.binary()) for k in (0, 1)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["toxic"], *columns], ["doc_id", "toxic", "numbers", "counts"])
 
 
 def _scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     model: ToxicityModel = shared.value
-    vectorize = Vectorizer(model.idf)
-    index = BlockIndex([example.terms for example in model.examples], len(model.idf) + 1)
-    toxic = np.array([example.toxic == 1 for example in model.examples], float)
-    ids = np.array([example.doc_id for example in model.examples], np.int64)
-
-    def judged(query: tuple[tuple[int, float], ...]) -> tuple[float, list[int]]:
-        if not model.examples:
-            return 0.0, []
-        rows, cosines = index.nearest(dict(query), model.neighbours)
-        votes = 1 / (1 - np.minimum(cosines, 1) + CLOSEST)
-        return float(votes @ toxic[rows] / votes.sum()), ids[rows].tolist()
-
-    known = Remembered(judged, limit=10_000)  # many texts have no marking term and so the same vector
     for batch in small_batches(batches):
-        results = [known[tuple(vectorize(text).items())] for text in batch["text"].to_pylist()]
+        texts = list(model.terms.of(batch["text"].to_pylist()))
+        results = list(map(model.judged, model.cosines(texts)))
         scores, evidence = pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], scores, evidence], ["doc_id", "score", "evidence"])
