@@ -89,6 +89,14 @@ def test_leaks_with_other_parameters_need_consistent_slots(spark):
     assert benchmark_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_may_have_numbers_that_coincide(spark):
+    question = "at the market Eve bought 3 apples and 5 pears and walked 2 miles home in 2 hours"
+    other = question.replace("3", "4").replace("5", "4").replace("in 2", "in 7")
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = benchmark_leaks(documents(spark, [other]), benchmark).collect()
+    assert [(r.doc_id, r.matched, r.windows, r.reworded) for r in rows] == [(0, 14, 14, True)]
+
+
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License"),

@@ -2,11 +2,12 @@
 
 Texts become templates: numbers, names and units of measure are replaced by
 typed placeholders.  Windows of template words are joined between items and
-documents by hash.  Where they meet, the values behind the placeholders must
+documents by hash.  Where they meet, the names behind the placeholders must
 correspond one to one within the passage: a question with ``Tom`` replaced by
 ``Ann`` throughout is still that question, a passage where one name stands for
-two is not.  A document leaks an item when such passages hold at least the
-given share of the item's windows.
+two is not.  Numbers and units vary freely, as other parameters may coincide.
+A document leaks an item when such passages hold at least the given share of
+the item's windows.
 
 Only windows that may belong to an item leave the first pass over the
 documents.  A bitmap of fixed size tells which ones; it depends on the
@@ -73,15 +74,17 @@ def benchmark_leaks(
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     matches = working_table(found.join(item_windows, "window").select("*", shift), "leaks-matches")
     passage = ["doc_id", "item_id", "shift"]
+    # names by their mark; NULL for numbers and units, which the counts leave out
+    ours, theirs = (F.when(F.col(c).bitwiseAND(7) == int(NAME), F.col(c)) for c in ("item_slots", "slots"))
     values = (
         matches.select(*passage, F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
         .select(*passage, "pair.*")
         .distinct()
         .groupBy(passage)
         .agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.count_distinct("slots").alias("theirs"),
-            F.count_distinct("item_slots").alias("ours"),
+            F.count(ours).alias("pairs"),
+            F.count_distinct(theirs).alias("theirs"),
+            F.count_distinct(ours).alias("ours"),
             F.max(F.col("slots") != F.col("item_slots")).alias("reworded"),
         )
     )
@@ -123,6 +126,7 @@ def _chunk_codes(chunk: str) -> bytes:
 def templates(texts: list[str | None], codes: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of all templates: number of their text, code, and value behind the placeholder (0 for plain words).
 
+    The last three bits of a value are its placeholder's number.
     A name is a capitalised word that doesn't begin a sentence; a unit follows
     a number.
     """
@@ -135,8 +139,9 @@ def templates(texts: list[str | None], codes: Remembered) -> tuple[np.ndarray, n
     name[1:] &= kinds[:-1] != BREAK
     unit[1:] &= number[:-1]
     raw = raw & ~np.uint64(7)
-    values = np.where(number | name | unit, raw, np.uint64(0))
+    values = np.zeros_like(raw)
     for slots, placeholder in ((number, NUMBER), (name, NAME), (unit, UNIT)):
+        values[slots] = raw[slots] | placeholder
         raw[slots] = placeholder
     words = kinds != BREAK
     return owners[words], raw[words], values[words]
