@@ -65,6 +65,15 @@ def test_few_toxic_examples_are_enough(spark):
     assert toxic.score > 0.9 and sorted(toxic.evidence) == [0, 20] and clean.score < 0.5
 
 
+def test_all_equally_near_examples_vote(spark):
+    texts = ["same words"] * 20 + ["other words entirely"] * 5
+    labels = spark.createDataFrame([(k, int(k < 5)) for k in range(25)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, texts), labels, neighbours=3)
+    same, empty = sorted(score_toxicity(documents(spark, ["same words", ""]), model).collect())
+    assert abs(same.score - 5 / 20) < 1e-6 and abs(empty.score - 5 / 25) < 1e-6
+    assert same.evidence == empty.evidence == [0, 1, 2]
+
+
 def test_nearest_examples_are_found_exactly():
     random_ = np.random.default_rng(4)
     dense = random_.integers(1, 5, (500, 40)) * (random_.random((500, 40)) < np.linspace(0.01, 0.5, 40))

@@ -33,6 +33,7 @@ STARTS = range(4, 9)  # lengths of the word starts that are terms
 COMMON = 32  # a term that one in so many examples holds is part of the matrix product
 TOGETHER = 128  # texts in one matrix product
 PLAIN = 0.001  # weight of terms that don't mark toxic examples; a term in all of these and no clean one has 1 more
+ROUNDING = 1e-6  # cosines that differ by less are equal
 CLOSEST = 0.01  # added to distances, so that an equal example doesn't outvote all others
 
 
@@ -143,14 +144,17 @@ class ToxicityModel:
                 yield cosines + np.bincount(self.rows[held], self.values[held] * np.repeat(values, sizes), len(self.ids))
 
     def judged(self, cosines: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the ids of the nearest examples; of equally near ones the lowest."""
+        """Share of toxic votes, and the ids of the nearest examples; of equally near ones the lowest.
+
+        All examples as near as the last of the nearest vote.
+        """
         if not len(self.ids):
             return 0.0, []
         least = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else -1
-        near = np.flatnonzero(cosines >= least)
-        near = near[np.argsort(-cosines[near], kind="stable")][: self.neighbours]
+        near = np.flatnonzero(cosines >= least - ROUNDING)
         votes = 1 / (1 - np.minimum(cosines[near], 1) + CLOSEST)
-        return float(min(votes @ self.toxic[near] / votes.sum(), 1)), self.ids[near].tolist()
+        nearest = near[np.argsort(-cosines[near].round(6), kind="stable")][: self.neighbours]
+        return float(min(votes @ self.toxic[near] / votes.sum(), 1)), self.ids[nearest].tolist()
 
 
 def fit_toxicity(
@@ -210,9 +214,9 @@ def score_toxicity(
     """``(doc_id, score, evidence)`` for each row of ``docs``.
 
     ``score`` is the weighted share of toxic votes, between 0 and 1;
-    ``evidence`` lists the ids of the nearest examples.  To NULL and empty
-    texts all examples are equally near.  Without any example all scores are 0.
-    Of equally near examples those with the lowest ids vote.
+    ``evidence`` lists the ids of the nearest examples, of equally near ones
+    the lowest; all of them vote.  To NULL and empty texts all examples are
+    equally near.  Without any example all scores are 0.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
