@@ -97,6 +97,15 @@ def test_leaks_may_have_numbers_that_coincide(spark):
     assert [(r.doc_id, r.matched, r.windows, r.reworded) for r in rows] == [(0, 14, 14, True)]
 
 
+def test_long_quotes_and_short_items_with_a_changed_word_leak(spark):
+    short, long = invented_text(15, 5), invented_text(38, 6)
+    benchmark = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id long, text string")
+    changed = [" ".join([*short[:k], "changed", *short[k + 1 :]]) for k in range(15)]
+    texts = [*changed, " ".join(long[5:32]), " ".join(long[5:17]), " ".join(short[:8])]
+    rows = benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {*((k, 1) for k in range(15)), (15, 2)}
+
+
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License"),

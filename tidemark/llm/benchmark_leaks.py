@@ -6,8 +6,9 @@ documents by hash.  Where they meet, the names behind the placeholders must
 correspond one to one within the passage: a question with ``Tom`` replaced by
 ``Ann`` throughout is still that question, a passage where one name stands for
 two is not.  Numbers and units vary freely, as other parameters may coincide.
-A document leaks an item when such passages hold at least the given share of
-the item's windows.
+A document leaks an item when such passages hold the given share of the item's
+windows or words, a long run of its words, or, for short items, all windows but
+those that a single changed word touches.
 
 Only windows that may belong to an item leave the first pass over the
 documents.  A bitmap of fixed size tells which ones; it depends on the
@@ -23,7 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import working_table
@@ -45,6 +46,7 @@ def benchmark_leaks(
     benchmark: DataFrame,
     words: int = 5,
     share: float = 0.8,
+    run: int = 13,
     id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",
@@ -53,13 +55,16 @@ def benchmark_leaks(
     """``(doc_id, item_id, matched, windows, share, reworded)``, one row per document and item leaked.
 
     ``matched`` of the item's ``windows`` occur in the document; ``reworded``
-    tells that a number, name or unit differs.  Documents that leak nothing
+    tells that a number, name or unit differs.  ``run`` consecutive words of an
+    item are a leak whatever their share.  Documents that leak nothing
     have no row.  Items of fewer than ``words`` words, and NULL texts or ids,
     match nothing.  Repeated rows add nothing.
     """
     items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).cast("string").alias("text"))
     items = working_table(_windows(items.where("item_id IS NOT NULL"), "item_id", words).distinct(), "leaks-items")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    sizes = items.groupBy("item_id").agg(
+        F.count_distinct("window").alias("windows"), (F.max("place") + words).alias("item_words")
+    )
     place = F.pmod("window", F.lit(BITS))
     bits = items.groupBy((place / 64).cast("long").alias("cell")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")
@@ -91,15 +96,54 @@ def benchmark_leaks(
     sound = matches.join(values, passage, "left").where(
         "pairs IS NULL OR (pairs = theirs AND pairs = ours)"
     )
+    places = F.sort_array(F.collect_set(F.struct("shift", "item_place")))
+    enough = (
+        (F.col("share") >= share)
+        | (_covered("places.item_place", words) >= share * F.col("item_words"))
+        | (_longest_run("places") + words - 1 >= run)
+        | ((F.col("matched") >= F.col("windows") - words) & (F.col("share") >= 0.5))
+    )
     return (
         sound.groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("window").alias("matched"), F.min(F.coalesce("reworded", F.lit(False))).alias("reworded"))
+        .agg(
+            F.count_distinct("window").alias("matched"),
+            F.min(F.coalesce("reworded", F.lit(False))).alias("reworded"),
+            places.alias("places"),
+        )
         .join(sizes, "item_id")
-        .select("doc_id", "item_id", "matched", "windows", (F.col("matched") / F.col("windows")).alias("share"), "reworded")
-        .where(F.col("share") >= share)
+        .withColumn("share", F.col("matched") / F.col("windows"))
+        .where(enough)
+        .select("doc_id", "item_id", "matched", "windows", "share", "reworded")
     )
 
 
+def _covered(places: str, words: int) -> Column:
+    """Number of item words in the windows that begin at ``places``."""
+    none = F.lit(0).cast("long")
+    return F.aggregate(
+        F.array_sort(F.array_distinct(places)),
+        F.struct(none.alias("words"), none.alias("end")),
+        lambda seen, place: F.struct(
+            (seen["words"] + place + words - F.greatest(seen["end"], place)).alias("words"), (place + words).alias("end")
+        ),
+        lambda seen: seen["words"],
+    )
+
+
+def _longest_run(places: str) -> Column:
+    """Largest number of windows that follow each other in one passage; ``places`` are sorted by passage."""
+    none = F.lit(-1).cast("long")
+    start = F.struct(none.alias("shift"), none.alias("place"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
+
+    def further(seen: Column, at: Column) -> Column:
+        follows = (at["shift"] == seen["shift"]) & (at["item_place"] == seen["place"] + 1)
+        run = F.when(follows, seen["run"] + 1).otherwise(1)
+        longest = F.greatest(seen["longest"], run)
+        return F.struct(at["shift"].alias("shift"), at["item_place"].alias("place"), run.alias("run"), longest.alias("longest"))
+
+    return F.aggregate(places, start, further, lambda seen: seen["longest"])
+
+
 def _windows(texts: DataFrame, key: str, words: int, bitmap: np.ndarray | None = None) -> DataFrame:
     kind = texts.schema[key].dataType.simpleString()
     return texts.mapInArrow(partial(_found, words=words, bitmap=bitmap), WINDOW_SCHEMA.format(key, kind))
