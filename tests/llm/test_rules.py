@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.frames import ODD_TEXTS, documents, invented_text
 from tidemark.llm.benchmark_leaks import benchmark_leaks
-from tidemark.llm.licenses import scan_licenses
+from tidemark.llm.licenses import license_texts, scan_licenses
 from tidemark.llm.queries import URL_RULES
 from tidemark.llm.sharding import assign_shards, lookup_table
 from tidemark.llm.url_rules import Rule, judge_urls
@@ -135,3 +135,18 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark):
             ],
         )
     )
+
+
+def test_full_licence_texts_and_identifiers_are_told_apart(spark):
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 Somebody Else\n\n{text}", name) for name, text in license_texts().items()]
+    gnu = "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n"
+    files += [
+        ("MIT/untitled/LICENSE", license_texts()["MIT"].split("\n\n", 1)[1], "MIT"),
+        ("a.c", "// SPDX-License-Identifier: BSD-3-Clause\ncode", "BSD-3-Clause"),
+        ("b.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+        ("c.c", "// SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+        ("d.py", gnu.format(2), "GPL-2.0"),
+        ("e.py", gnu.format(3), "GPL-3.0"),
+    ]
+    rows = scan_licenses(spark.createDataFrame(files, "path string, text string, expected string")).collect()
+    assert {r.path: r.license for r in rows} == {path: expected for path, _, expected in files}
