@@ -76,18 +76,48 @@ def test_all_equally_near_examples_vote(spark):
 
 def test_nearest_examples_are_found_exactly():
     random_ = np.random.default_rng(4)
-    dense = random_.integers(1, 5, (500, 40)) * (random_.random((500, 40)) < np.linspace(0.01, 0.5, 40))
+    dense = random_.integers(1, 5, (2000, 40)) * (random_.random((2000, 40)) < np.linspace(0.01, 0.5, 40))
     dense[:, 39] += 1
     weights = random_.random(40) + 0.1
-    rows, numbers = np.nonzero(dense)
-    sizes = np.bincount(rows, minlength=500)
-    model = ToxicityModel(np.arange(40), weights, np.arange(500), rows[:500] > 0, sizes, numbers, dense[rows, numbers], 7)
+    rows, terms = np.nonzero(dense)
+    sizes, ids = np.bincount(rows, minlength=2000), np.arange(2000)
+    model = ToxicityModel([f"w{k}" for k in range(40)], weights, ids, ids > 0, sizes, terms, dense[rows, terms], 7)
     unit = dense * weights / np.linalg.norm(dense * weights, axis=1, keepdims=True)
-    queries = [np.repeat(np.arange(40), row) for row in dense[:200]]
-    for row, cosines in zip(unit, model.cosines(queries), strict=False):
-        assert np.allclose(cosines, unit @ row, atol=1e-6)
-        _, nearest = model.judged(cosines)
-        assert np.allclose((unit @ row)[nearest], np.sort(unit @ row)[::-1][:7], atol=1e-6)
+    for row in dense[:200]:
+        text = " ".join(f"w{k}" for k in np.repeat(np.arange(40), row))
+        cosines = unit @ (row * weights) / np.linalg.norm(row * weights)
+        least = np.sort(cosines)[-7]
+        places, found = model.nearest(*model.vector(text))
+        assert sorted(model.ids[places]) == np.flatnonzero(cosines >= least - 1e-6).tolist()
+        assert np.allclose(found, cosines[model.ids[places]], atol=1e-6)
+
+
+def test_scores_equal_brute_force(spark):
+    texts = [" ".join(invented_text(12, seed % 25)[: 5 + seed % 8]) + (" nastyword" if seed % 4 == 0 else "") for seed in range(90)]
+    labels = {k: int(k % 4 == 0) for k in range(60)}
+    table = spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")
+    found = score_toxicity(documents(spark, texts), fit_toxicity(documents(spark, texts), table, neighbours=5)).collect()
+
+    bags = [Counter(text.split()) for text in texts]
+    toxic = sum(labels.values())
+    weights = {}
+    for word in set().union(*[bags[k] for k in labels]):
+        held = [sum(word in bags[k] for k, label in labels.items() if label == which) for which in (0, 1)]
+        rate = sum(held) / len(labels)
+        lead = (held[1] + rate) / (toxic + 1) - (held[0] + rate) / (len(labels) - toxic + 1)
+        error = (rate * (1 - rate) * (1 / toxic + 1 / (len(labels) - toxic))) ** 0.5
+        rarity = np.log((len(texts) + 1) / (sum(word in bag for bag in bags) + 1)) + 1
+        weights[word] = rarity * (max(lead - 2 * error, 0) + 0.001)
+    vectors = [{word: n * weights[word] for word, n in bag.items() if word in weights} for bag in bags]
+
+    def cosine(a, b):
+        lengths = [sum(x * x for x in v.values()) ** 0.5 for v in (a, b)]
+        return sum(x * b.get(word, 0) for word, x in a.items()) / (lengths[0] * lengths[1] or 1)
+
+    for row in found:
+        cosines = [cosine(vectors[row.doc_id], vectors[k]) for k in labels]
+        votes = [1 / (1.01 - c) if c >= sorted(cosines)[-5] - 1e-6 else 0 for c in cosines]
+        assert abs(row.score - sum(v for k, v in enumerate(votes) if labels[k]) / sum(votes)) < 1e-3
 
 
 @pytest.fixture(scope="module")

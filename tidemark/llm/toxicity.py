@@ -1,16 +1,16 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
-A bounded sample of labelled documents provides the examples.  The terms of a
-text are its words and the starts of its words, so that inflected and compound
-forms count.  Texts are TF-IDF vectors over all terms of the examples, with
-document frequencies from the whole corpus.  Terms more frequent in toxic than
-in clean examples weigh more; that compares rates, which don't depend on the
-number of labels, and takes no term away.
-
-The examples most similar by cosine are found exactly: products over terms
-that many examples hold are made as a matrix product for many texts at once,
-the others from an inverted index.  The examples vote with weights that fall
-with the distance.
+A bounded sample of labelled documents provides the examples.  Texts are TF-IDF
+vectors over the words of the examples, with document frequencies from the whole
+corpus.  A word that is surely more frequent in toxic than in clean examples
+weighs more; what a few chance occurrences may explain adds nothing, and no word
+is taken away.
+
+The examples most similar by cosine are found exactly with a block-max inverted
+index.  It knows the largest weight that each word has in each block of examples,
+which bounds the cosines there.  The most promising blocks are searched first, and
+then only those that may hold an example as near as the ones found.  The examples vote with weights
+that fall with the distance.
 """
 
 from __future__ import annotations
@@ -18,158 +18,163 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import working_table
 from tidemark.llm.texts import small_batches
 
 WORD = re.compile(r"\w+")
-STARTS = range(4, 9)  # lengths of the word starts that are terms
-COMMON = 32  # a term that one in so many examples holds is part of the matrix product
-TOGETHER = 128  # texts in one matrix product
-PLAIN = 0.001  # weight of terms that don't mark toxic examples; a term in all of these and no clean one has 1 more
+BLOCK = 128  # examples in a block of the index
+FIRST = 4  # blocks that are searched before others are skipped
+PLAIN = 0.001  # weight of words that don't mark toxic examples; one in all of these and no clean one has 1 more
+ERRORS = 2  # standard errors by which a difference of rates must exceed chance
 ROUNDING = 1e-6  # cosines that differ by less are equal
 CLOSEST = 0.01  # added to distances, so that an equal example doesn't outvote all others
 
 
-def terms_of(word: str) -> tuple[str, ...]:
-    return (word, *(f"{word[:n]}*" for n in STARTS if len(word) > n))
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
 
-class TermNumbers(dict):
-    """Numbers of the terms of each word, as 32-bit integers in bytes; ``codes`` are the sorted codes of all terms.
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its end, and the lengths of these ranges."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), sizes
 
-    Words are looked up many at a time; beyond ``limit`` words it starts afresh.
-    """
 
-    def __init__(self, codes: np.ndarray, limit: int = 400_000):
-        super().__init__()
-        self.codes, self.limit = codes, limit
-
-    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """For each text the numbers of its terms, repeated as they occur."""
-        words = [WORD.findall((text or "").lower()) for text in texts]
-        if len(self) > self.limit:
-            self.clear()
-        self._learn(list(set().union(*words).difference(self)))
-        for found in words:
-            yield np.frombuffer(b"".join(map(self.__getitem__, found)), np.int32)
-
-    def _learn(self, words: list[str]) -> None:
-        terms = list(map(terms_of, words))
-        codes = term_codes([term for group in terms for term in group])
-        at = np.searchsorted(self.codes, codes)
-        known = np.zeros(len(codes), bool)
-        if len(self.codes):
-            at = np.minimum(at, len(self.codes) - 1)
-            known = self.codes[at] == codes
-        numbers = at[known].astype(np.int32).tobytes()
-        ends = 4 * np.concatenate([[0], np.cumsum(known)])[np.cumsum([0, *map(len, terms)])]
-        for word, start, end in zip(words, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-            self[word] = numbers[start:end]
-
-
-def term_codes(terms: list[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms)).view(np.int64)
+def word_weights(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Weight of words from the numbers of toxic and clean examples that hold them.
+
+    Both rates shrink towards the word's rate in all examples, and only what
+    their difference has beyond its error counts.
+    """
+    if not n_toxic or not n_clean:
+        return np.ones(len(toxic))
+    overall = (toxic + clean) / (n_toxic + n_clean)
+    lead = (toxic + overall) / (n_toxic + 1) - (clean + overall) / (n_clean + 1)
+    error = np.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_clean))
+    return np.maximum(lead - ERRORS * error, 0) + PLAIN
 
 
 class ToxicityModel:
-    """Labelled examples as unit vectors, stored by term.
+    """Block-max inverted index of labelled examples as unit vectors.
 
-    ``numbers`` and ``counts`` hold the terms of all examples, one example after
-    the other, and ``sizes`` how many of them each example has.
+    ``terms`` and ``counts`` hold the words of all examples as positions in
+    ``words``, one example after the other; ``sizes`` says how many each has.
     """
 
     def __init__(
         self,
-        codes: np.ndarray,
+        words: list[str],
         weights: np.ndarray,
         ids: np.ndarray,
         toxic: np.ndarray,
         sizes: np.ndarray,
-        numbers: np.ndarray,
+        terms: np.ndarray,
         counts: np.ndarray,
         neighbours: int = 15,
     ):
-        self.codes, self.weights, self.ids, self.toxic, self.neighbours = codes, weights, ids, toxic, neighbours
-        rows = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)
-        self.lengths = np.sqrt(np.bincount(rows, (counts * weights[numbers]) ** 2, len(ids)))
-        self.lengths[self.lengths == 0] = 1
-        order = np.argsort(numbers, kind="stable")
-        self.rows, self.counts = rows[order], counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(codes)))])
-
-    @cached_property
-    def terms(self) -> TermNumbers:
-        return TermNumbers(self.codes)
-
-    @cached_property
-    def values(self) -> np.ndarray:
-        """Weights in the unit vectors, in the order of ``rows``."""
-        return (self.counts * np.repeat(self.weights, np.diff(self.starts)) / self.lengths[self.rows]).astype(np.float32)
+        self.words, self.weights, self.neighbours = words, weights, neighbours
+        rows = np.repeat(np.arange(len(ids)), sizes)
+        values = counts * weights[terms]
+        lengths = np.sqrt(np.bincount(rows, values**2, len(ids)))
+        values = values / np.where(lengths == 0, 1, lengths)[rows]
+        order = _similar_together(rows, terms, values, len(ids))
+        self.ids, self.toxic = ids[order], toxic[order]
+        place = np.empty(len(ids), np.int32)
+        place[order] = np.arange(len(ids))
+
+        by_term = np.lexsort((place[rows], terms))
+        self.places, self.values = place[rows][by_term], values[by_term].astype(np.float32)
+        cells = terms[by_term].astype(np.int64) * (len(ids) // BLOCK + 1) + self.places // BLOCK
+        self.cell_starts = np.flatnonzero(np.diff(cells, prepend=-1))  # a cell holds the postings of a term in a block
+        self.cell_ends = np.append(self.cell_starts[1:], len(cells))
+        self.cell_blocks = (self.places[self.cell_starts] // BLOCK).astype(np.int64)
+        self.cell_maxima = np.maximum.reduceat(self.values, self.cell_starts) if len(cells) else self.values
+        self.term_starts = np.searchsorted(terms[by_term][self.cell_starts], np.arange(len(words) + 1))
 
     @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each term its row in the matrix of common terms, or -1; and that matrix, with a column per example."""
-        chosen = np.flatnonzero(np.diff(self.starts) * COMMON > len(self.ids))
-        place = np.full(len(self.codes), -1, np.int32)
-        place[chosen] = np.arange(len(chosen))
-        matrix = np.zeros((len(chosen), len(self.ids)), np.float32)
-        for k, term in enumerate(chosen):
-            held = slice(self.starts[term], self.starts[term + 1])
-            matrix[k, self.rows[held]] = self.values[held]
-        return place, matrix
-
-    def cosines(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
-        """Cosines of each text, given as the numbers of its terms, with all examples."""
-        place, matrix = self.common
-        for first in range(0, len(texts), TOGETHER):
-            part = texts[first : first + TOGETHER]
-            queries, rare = np.zeros((len(part), len(matrix)), np.float32), []
-            for k, numbers in enumerate(part):
-                terms, counts = np.unique(numbers, return_counts=True)
-                values = counts * self.weights[terms]
-                values /= np.sqrt(values @ values) or 1
-                at = place[terms]
-                queries[k, at[at >= 0]] = values[at >= 0]
-                rare.append((terms[at < 0], values[at < 0]))
-            for (terms, values), cosines in zip(rare, queries @ matrix, strict=True):
-                starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-                held = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-                yield cosines + np.bincount(self.rows[held], self.values[held] * np.repeat(values, sizes), len(self.ids))
-
-    def judged(self, cosines: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the ids of the nearest examples; of equally near ones the lowest.
-
-        All examples as near as the last of the nearest vote.
-        """
+    def numbers(self) -> dict[str, int]:
+        return {word: k for k, word in enumerate(self.words)}
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Words of ``text`` that examples hold, and their weights in its unit vector."""
+        words = words_of(text)
+        found = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
+        terms, counts = np.unique(found[found >= 0], return_counts=True)
+        values = counts * self.weights[terms]
+        return terms, values / (np.sqrt(values @ values) or 1)
+
+    def nearest(self, terms: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the nearest examples, with all that are as near as the last of them."""
+        cells, sizes = ranges(self.term_starts[terms], self.term_starts[terms + 1])
+        blocks, factors = self.cell_blocks[cells], np.repeat(values, sizes)
+        bounds = np.bincount(blocks, self.cell_maxima[cells] * factors, -(-len(self.ids) // BLOCK))
+
+        def search(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            held = chosen[blocks]
+            postings, sizes = ranges(self.cell_starts[cells[held]], self.cell_ends[cells[held]])
+            sums = np.bincount(self.places[postings], self.values[postings] * np.repeat(factors[held], sizes), len(self.ids))
+            places = np.flatnonzero(np.repeat(chosen, BLOCK)[: len(self.ids)])
+            return places, sums[places]
+
+        def last_of(cosines: np.ndarray) -> float:
+            return np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0.0
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[: FIRST + self.neighbours // BLOCK]] = True
+        places, cosines = search(first)
+        least = last_of(cosines)
+        others = ~first & (bounds >= least - ROUNDING)
+        if others.any():
+            more = search(others)
+            promising = more[1] >= least - ROUNDING
+            places, cosines = np.append(places, more[0][promising]), np.append(cosines, more[1][promising])
+        near = cosines >= last_of(cosines) - ROUNDING
+        return places[near], cosines[near]
+
+    def judged(self, text: str | None) -> tuple[float, list[int]]:
+        """Share of toxic votes, and the ids of the nearest examples; of equally near ones the lowest."""
         if not len(self.ids):
             return 0.0, []
-        least = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else -1
-        near = np.flatnonzero(cosines >= least - ROUNDING)
-        votes = 1 / (1 - np.minimum(cosines[near], 1) + CLOSEST)
-        nearest = near[np.argsort(-cosines[near].round(6), kind="stable")][: self.neighbours]
-        return float(min(votes @ self.toxic[near] / votes.sum(), 1)), self.ids[nearest].tolist()
+        near, cosines = self.nearest(*self.vector(text))
+        votes = 1 / (1 - np.minimum(cosines, 1) + CLOSEST)
+        first = np.lexsort((self.ids[near], -cosines.round(6)))[: self.neighbours]
+        return float(min(votes @ self.toxic[near] / votes.sum(), 1)), self.ids[near][first].tolist()
+
+
+def _similar_together(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, examples: int) -> np.ndarray:
+    """An order of the examples by the word that binds each to most others, so that blocks differ and can be skipped."""
+    binding = values * np.bincount(terms, minlength=1)[terms]
+    strongest = np.full(examples, -1)
+    order = np.lexsort((binding, rows))
+    last = np.flatnonzero(np.diff(rows[order], append=-1))
+    strongest[rows[order][last]] = terms[order][last]
+    return np.argsort(strongest, kind="stable")
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    sample: int = 20_000,
+    sample: int = 4_000,
+    sample_bytes: int = 16 << 20,
     neighbours: int = 15,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from at most ``sample`` labelled rows, drawn evenly by a hash of their ids.
+    """Learn from labelled rows, drawn evenly by a hash of their ids.
 
-    Document frequencies of their terms are counted over all of ``docs``.
-    Labels that are NULL, or whose document is missing or NULL, teach nothing.
+    They are at most ``sample`` rows with ``sample_bytes`` of text in total, and
+    none with more than a hundredth of that.  So the index fits the driver and
+    every task, whatever the size of the corpus.  Document frequencies are
+    counted over all of ``docs``.  Labels that are NULL, or whose document is
+    missing or NULL, teach nothing.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     chosen = (
@@ -181,31 +186,33 @@ def fit_toxicity(
     )
     # ``sample`` pairs of numbers at most: small enough to broadcast
     known = working_table(
-        texts.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "toxicity-sample"
-    )
-    totals = dict(known.groupBy(F.col("toxic") == 1).count().collect())
-    found = (
-        known.mapInArrow(_term_counts, "code long, toxic long, clean long")
-        .groupBy("code")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .toArrow()  # the terms of ``sample`` texts at most
+        texts.where(F.octet_length("text") <= sample_bytes // 100)
+        .join(F.broadcast(chosen), "doc_id")
+        .dropDuplicates(["doc_id"]),
+        "toxicity-sample",
     )
-    order = np.argsort(found["code"].to_numpy())
-    codes, toxic, clean = (found[name].to_numpy()[order] for name in ("code", "toxic", "clean"))
-    shared = docs.sparkSession.sparkContext.broadcast(codes)
-    frequencies = texts.mapInArrow(partial(_frequencies, shared=shared), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    holding = np.zeros(len(codes) + 1)
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    within = known.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= sample_bytes)
+    rows = known.join(F.broadcast(within), "doc_id").orderBy("doc_id").toArrow()
+
+    numbers: dict[str, int] = {}
+    found = [
+        np.unique(np.array([numbers.setdefault(word, len(numbers)) for word in words_of(text)], np.int64), return_counts=True)
+        for text in rows["text"].to_pylist()
+    ]
+    toxic, sizes = rows["toxic"].to_numpy() == 1, np.array([len(terms) for terms, _ in found], int)
+    terms, counts = (np.concatenate([np.array([], np.int64), *[pair[k] for pair in found]]) for k in (0, 1))
+    marked = np.repeat(toxic, sizes)
+    held = [np.bincount(terms[marked == which], minlength=len(numbers)) for which in (True, False)]
+
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+    counted = texts.select("text").mapInArrow(partial(_frequencies, shared=shared), "term long, n long")
+    frequencies = counted.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    holding = np.zeros(len(numbers) + 1)
     holding[frequencies["term"].to_numpy()] = frequencies["n"].to_numpy()
     weights = np.log((holding[-1] + 1) / (holding[:-1] + 1)) + 1
-    if len(totals) == 2:
-        # as if one more clean example held every term, so that rare ones don't count as toxic by chance
-        lead = np.sqrt(toxic / totals[True]) - np.sqrt((clean + 1) / (totals[False] + 1))
-        weights *= np.maximum(lead, 0) ** 2 + PLAIN
-    rows = known.mapInArrow(partial(_vectors, shared=shared), "doc_id long, toxic int, numbers binary, counts binary").toArrow()
-    rows = rows.sort_by("doc_id")
-    numbers, counts = (np.frombuffer(b"".join(rows[name].to_pylist()), np.int32) for name in ("numbers", "counts"))
-    sizes = np.array([len(part) // 4 for part in rows["numbers"].to_pylist()], int)
-    return ToxicityModel(codes, weights, rows["doc_id"].to_numpy(), rows["toxic"].to_numpy() == 1, sizes, numbers, counts, neighbours)
+    weights *= word_weights(*held, int(toxic.sum()), int((~toxic).sum()))
+    return ToxicityModel(list(numbers), weights, rows["doc_id"].to_numpy(), toxic, sizes, terms, counts, neighbours)
 
 
 def score_toxicity(
@@ -224,46 +231,21 @@ def score_toxicity(
     return texts.mapInArrow(partial(_scored, shared=shared), f"doc_id {kind}, score double, evidence array<long>")
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and clean texts that hold each term."""
-    for batch in small_batches(batches, limit=16 << 20):
-        words = [list(set(WORD.findall(text.lower()))) for text in batch["text"].to_pylist()]
-        every = list(set().union(*words))
-        groups = list(map(terms_of, every))
-        codes, numbers = np.unique(term_codes([term for group in groups for term in group]), return_inverse=True)
-        ends = np.cumsum([0, *map(len, groups)]).tolist()
-        terms = {word: numbers[start:end] for word, start, end in zip(every, ends[:-1], ends[1:], strict=True)}
-        counts = np.zeros((2, len(codes)), np.int64)
-        for found, toxic in zip(words, batch["toxic"].to_pylist(), strict=True):
-            if found:
-                counts[int(toxic == 1), np.concatenate([terms[word] for word in found])] += 1  # once for repeated terms
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts[1]), pa.array(counts[0])], ["code", "toxic", "clean"])
-
-
 def _frequencies(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """Texts that hold each term; the number after the last term stands for all texts."""
-    terms = TermNumbers(shared.value)
-    counts = np.zeros(len(shared.value) + 1, np.int64)
+    """Texts that hold each word of the examples; the number after the last word stands for all texts."""
+    numbers: dict[str, int] = shared.value
+    counts = np.zeros(len(numbers) + 1, np.int64)
     for batch in small_batches(batches):
-        for numbers in terms.of(batch["text"].to_pylist()):
-            counts[numbers] += 1  # once for repeated terms
+        for text in batch["text"].to_pylist():
+            counts[[numbers[word] for word in numbers.keys() & words_of(text)]] += 1
         counts[-1] += len(batch)
     held = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["term", "n"])
-
-
-def _vectors(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    terms = TermNumbers(shared.value)
-    for batch in small_batches(batches):
-        found = [np.unique(numbers, return_counts=True) for numbers in terms.of(batch["text"].to_pylist())]
-        columns = [pa.array([part[k].astype(np.int32).tobytes() for part in found], pa.binary()) for k in (0, 1)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["toxic"], *columns], ["doc_id", "toxic", "numbers", "counts"])
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["term", "n"])
 
 
 def _scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     model: ToxicityModel = shared.value
     for batch in small_batches(batches):
-        texts = list(model.terms.of(batch["text"].to_pylist()))
-        results = list(map(model.judged, model.cosines(texts)))
+        results = [model.judged(text) for text in batch["text"].to_pylist()]
         scores, evidence = pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], scores, evidence], ["doc_id", "score", "evidence"])
