@@ -28,9 +28,14 @@ STATE_SETTINGS = {
 }
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with only A-Z lower-cased."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def normalized(text: Column) -> Column:
     """The text with only A-Z lower-cased; NULL counts as empty."""
-    return F.translate(F.coalesce(text.cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    return lower_ascii(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def sha256(text: Column) -> Column:
