@@ -97,7 +97,8 @@ def drop_repeated_lines(
     dealt = lines.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SPREAD)))
     repeated = dealt.join(frequent, ["line", "part"]).where("id < last").groupBy("id").agg(F.collect_set("line").alias("repeated"))
     schema = "doc_id long, text string, n_lines long, n_dropped long"
-    return texts.join(working_table(repeated, "repeated-lines-by-document"), "id", "left").mapInArrow(_without, schema)
+    found = working_table(repeated, "repeated-lines-by-document").hint("merge")  # grows with the corpus: never broadcast
+    return texts.join(found, "id", "left").mapInArrow(_without, schema)
 
 
 def line_hash(line: bytes, characters: int) -> bytes | None:
