@@ -57,3 +57,11 @@ def test_components_match_union_find(spark):
     got = {("m", r[0]): r[1] for r in lab_m.collect()}
     got.update({("p", r[0]): r[1] for r in lab_p.collect()})
     assert got == want
+
+
+def test_one_id_on_both_sides_is_two_nodes(spark):
+    edges = spark.createDataFrame([("A", "P1"), ("B", "A"), ("B", "Z")], "member_id string, provider_id string")
+    members, providers = bipartite_components(edges, "member_id", "provider_id")
+    joined = {("m", *row[:2]): row.component for row in members.collect()} | {("p", *row[:2]): row.component for row in providers.collect()}
+    assert set(joined) == {("m", "A", "A"), ("m", "B", "A"), ("p", "P1", "A"), ("p", "A", "A"), ("p", "Z", "A")}
+    assert joined["m", "A", "A"] == joined["p", "P1", "A"] != joined["p", "A", "A"] == joined["m", "B", "A"] == joined["p", "Z", "A"]

@@ -12,7 +12,7 @@ skewed key.  Rounds go on until one changes no edge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,15 +36,19 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
-    """Component labels for the ``left`` and ``right`` nodes of ``edges``.
+    """Components of the ``left`` and ``right`` nodes of ``edges``, as two frames ``(node, label, component)``.
 
-    Returns two frames, ``(left, label)`` and ``(right, label)``.  Node ids
-    of both sides share one label space (ordinary string order, which is
-    code-point order).
+    The same id on both sides stands for two nodes.  ``label`` is the smallest id of the
+    component (ordinary string order, which is code-point order) and ``component``
+    tells components with equal labels apart.
     """
-    labels = connected_components(edges, left, right).checkpoint()
+
+    def node(side: str) -> Column:
+        return F.when(F.col(side).isNotNull(), F.struct(F.col(side).alias("id"), F.lit(side).alias("side")))
+
+    labels = connected_components(edges.select(node(left).alias("a"), node(right).alias("b")), "a", "b").checkpoint()
     return tuple(
-        edges.select(side).distinct().join(labels.withColumnRenamed("node", side), side)
+        labels.where(F.col("node.side") == side).select(F.col("node.id").alias(side), F.col("label.id").alias("label"), F.col("label").alias("component"))
         for side in (left, right)
     )
 

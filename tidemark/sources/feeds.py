@@ -15,9 +15,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.sources.spec import FeedSpec
 
+# Keeps every value as it is: outer spaces, quotes, backslashes and line breaks
+# within fields.  Only the empty text can't be told from NULL.
+EXACT_CSV = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+ARRIVAL = "received_micros"  # names the folders of CSV files by their arrival, in microseconds since 1970
+
 
 def feed_path(feed_dir: str, spec: FeedSpec) -> str:
     return os.path.join(feed_dir, f"{spec.feed_table}.parquet")
@@ -65,3 +79,31 @@ def read_csv_delivery(
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(received_at).cast("timestamp").alias("received_at"),
     )
+
+
+def write_csv_files(rows: DataFrame, folder: str, spec: FeedSpec) -> None:
+    """Write feed rows as delivered CSV files: one for each ``source_file`` and ``received_at``."""
+    files = rows.select(*spec.columns, F.unix_micros("received_at").alias(ARRIVAL), F.col("source_file").alias("delivered_as"))
+    keys = [ARRIVAL, "delivered_as"]
+    files.repartition(*keys).write.partitionBy(*keys).options(**EXACT_CSV, quoteAll="true").csv(f"{folder}/{spec.name}")
+
+
+def read_csv_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
+    """All CSV files of one dataset below ``folder``, as feed rows.
+
+    They lie in ``<dataset>/received_micros=<arrival>/``, at any depth.  A filter on
+    ``received_at`` opens only the files that arrived then.
+    """
+    schema = StructType([*spec.schema.fields, StructField(ARRIVAL, LongType())])
+    files = spark.read.schema(schema).options(**EXACT_CSV).csv(f"{folder}/{spec.name}")
+    return files.select(
+        *spec.columns,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.timestamp_micros(ARRIVAL).alias("received_at"),
+    )
+
+
+def list_csv_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
+    """``source_file`` and ``received_at`` of all files that ``read_csv_files`` reads, without opening them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{folder}/{spec.name}")
+    return files.select(F.col("_metadata.file_path").alias("source_file"), F.timestamp_micros(ARRIVAL).alias("received_at"))
