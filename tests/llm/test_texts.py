@@ -169,6 +169,16 @@ def test_packing_loses_no_token(spark):
     assert sum(map(len, ids.values())) > 0.97 * 256 * (len(sequences) - 1)
 
 
+def test_repeated_rows_are_packed_each_on_its_own(spark):
+    once = documents(spark, [" ".join(invented_text(6, k)) for k in range(30)]).coalesce(1)
+    rows = pack_documents(once.union(once), tokenizer_json(), 2, length=128).collect()
+    ends = {}
+    for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == ends.get(row.sequence_id, 0)
+        ends[row.sequence_id] = row.offset + row.length
+    assert len(rows) >= 60 and max(ends.values()) <= 128
+
+
 def test_patterns_hold_the_demand_in_few_sequences():
     random_ = random.Random(3)
     demand = Counter()

@@ -69,7 +69,8 @@ def pack_documents(
     placed = _ranked(pieces, sum(demand.values())).mapInArrow(
         partial(_placed, layout=layout), schema + ", ids binary" * with_ids + ", sequence_id long"
     )
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("units"), "doc_id", "start", "piece")
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("units"), "doc_id", "start", "piece")
+    before = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)  # repeated rows each have a place
     return placed.select(
         "doc_id",
         "start",
