@@ -13,9 +13,9 @@ import os
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.sources.spec import FeedSpec
 
@@ -30,7 +30,7 @@ EXACT_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-ARRIVAL = "received_micros"  # names the folders of CSV files by their arrival, in microseconds since 1970
+DELIVERY = "delivery"  # names the folders of CSV files: arrival in microseconds since 1970, a space, any name
 
 
 def feed_path(feed_dir: str, spec: FeedSpec) -> str:
@@ -83,27 +83,31 @@ def read_csv_delivery(
 
 def write_csv_files(rows: DataFrame, folder: str, spec: FeedSpec) -> None:
     """Write feed rows as delivered CSV files: one for each ``source_file`` and ``received_at``."""
-    files = rows.select(*spec.columns, F.unix_micros("received_at").alias(ARRIVAL), F.col("source_file").alias("delivered_as"))
-    keys = [ARRIVAL, "delivered_as"]
-    files.repartition(*keys).write.partitionBy(*keys).options(**EXACT_CSV, quoteAll="true").csv(f"{folder}/{spec.name}")
+    delivery = F.concat_ws(" ", F.unix_micros("received_at"), "source_file")
+    files = rows.select(*spec.columns, delivery.alias(DELIVERY)).repartition(DELIVERY)
+    files.write.partitionBy(DELIVERY).options(**EXACT_CSV, quoteAll="true").csv(f"{folder}/{spec.name}")
+
+
+def _arrival() -> Column:
+    return F.timestamp_micros(F.split_part(DELIVERY, F.lit(" "), F.lit(1)).cast("long")).alias("received_at")
 
 
 def read_csv_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     """All CSV files of one dataset below ``folder``, as feed rows.
 
-    They lie in ``<dataset>/received_micros=<arrival>/``, at any depth.  A filter on
+    They lie in ``<dataset>/delivery=<arrival> <name>/``.  A filter on
     ``received_at`` opens only the files that arrived then.
     """
-    schema = StructType([*spec.schema.fields, StructField(ARRIVAL, LongType())])
+    schema = StructType([*spec.schema.fields, StructField(DELIVERY, StringType())])
     files = spark.read.schema(schema).options(**EXACT_CSV).csv(f"{folder}/{spec.name}")
     return files.select(
         *spec.columns,
         F.col("_metadata.file_path").alias("source_file"),
-        F.timestamp_micros(ARRIVAL).alias("received_at"),
+        _arrival(),
     )
 
 
 def list_csv_files(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     """``source_file`` and ``received_at`` of all files that ``read_csv_files`` reads, without opening them."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{folder}/{spec.name}")
-    return files.select(F.col("_metadata.file_path").alias("source_file"), F.timestamp_micros(ARRIVAL).alias("received_at"))
+    return files.select(F.col("_metadata.file_path").alias("source_file"), _arrival())
