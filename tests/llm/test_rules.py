@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
 from tests.llm.frames import ODD_TEXTS, documents, invented_text
 from tidemark.llm.benchmark_leaks import benchmark_leaks
-from tidemark.llm.licenses import license_texts, scan_licenses
+from tidemark.llm.licenses import LICENSE_FILE, license_texts, scan_licenses
 from tidemark.llm.queries import URL_RULES
 from tidemark.llm.sharding import assign_shards, lookup_table
 from tidemark.llm.url_rules import Rule, judge_urls
@@ -150,3 +151,9 @@ def test_full_licence_texts_and_identifiers_are_told_apart(spark):
     ]
     rows = scan_licenses(spark.createDataFrame(files, "path string, text string, expected string")).collect()
     assert {r.path: r.license for r in rows} == {path: expected for path, _, expected in files}
+
+
+def test_only_licence_files_speak_for_their_directory():
+    files = ["LICENSE", "a/License.md", "COPYING.LESSER", "x/LICENSE-MIT", "LICENSE-APACHE-2.0.txt", "LICENSE-17", "licence.rst"]
+    others = ["src/license_check.py", "license.py", "licenses.json", "LICENSE-MIT.py", "copying.c", "my-LICENSE", "LICENSE/a.txt"]
+    assert [bool(re.search(LICENSE_FILE, name)) for name in files + others] == [True] * len(files) + [False] * len(others)

@@ -38,7 +38,10 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
 }
-LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
+# such as LICENSE, COPYING.LESSER or LICENSE-APACHE-2.0.txt, but not license_check.py
+LICENSE_FILE = (
+    r"(?i)(^|/)(licen[sc]e|copying)([-.](mit|apache|bsd|a?l?gpl|mpl|cc|lesser|\d)[-\w+]*(\.\d+)*)?(\.(txt|md|rst))?$"
+)
 MENTION = re.compile("licen[sc]e|copying|copyright|spdx")
 WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)?")
 SPDX = re.compile(r"(?i:spdx-license-identifier):[ \t]*(\(?[\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[\w.+-]+\)?)*)")
