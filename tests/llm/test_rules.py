@@ -107,6 +107,35 @@ def test_long_quotes_and_short_items_with_a_changed_word_leak(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {*((k, 1) for k in range(15)), (15, 2)}
 
 
+def test_leaks_may_rename_who_begins_a_sentence(spark):
+    question = "Tom has 12 red apples. Tom buys 3 more at the shop. Tom gives 5 to his sister. How many has he now?"
+    benchmark = spark.createDataFrame([(1, question), (2, "He has more, and how.")], "item_id long, text string")
+    filler = " ".join(invented_text(40, 2))
+    renamed = question.replace("Tom", "Ann").replace("12", "40")
+    texts = [question, f"{filler}. {renamed} {filler}", renamed.replace("Ann", "Bob", 1), renamed.split(".")[0]]
+    rows = benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in rows} == {(0, 1, False), (1, 1, True)}
+
+
+def test_short_items_leak_as_a_whole_and_partial_quotes_do_not(spark):
+    item = invented_text(15, 5)
+    items = [(1, " ".join(item)), (2, "Quo vadis?"), (3, "42 zeppelins"), (4, ""), (5, "..."), (6, "solitaire"), (7, None)]
+    filler = invented_text(40, 2)
+    texts = [
+        " ".join([*filler, *item[:10], *filler]),
+        " ".join([*filler, *item[5:], *filler]),
+        " ".join([*filler, *item[:10], "changed", *item[11:], *filler]),
+        " ".join([*filler, *item[:10], "changed", *item[11:14], "too", *filler]),
+        "so quo vadis, they asked",
+        "vadis quo",
+        "43 zeppelins",
+        "play Solitaire",
+        *ODD_TEXTS,
+    ]
+    rows = benchmark_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(2, 1), (4, 2), (7, 6)}
+
+
 def test_licences_come_from_the_text_or_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License"),

@@ -7,8 +7,11 @@ correspond one to one within the passage: a question with ``Tom`` replaced by
 ``Ann`` throughout is still that question, a passage where one name stands for
 two is not.  Numbers and units vary freely, as other parameters may coincide.
 A document leaks an item when such passages hold the given share of the item's
-windows or words, a long run of its words, or, for short items, all windows but
-those that a single changed word touches.
+windows or words, a long run of its words, or all of its words but a single one.
+
+A capitalised word is a name within a sentence.  Where a sentence begins, it is
+one unless the benchmark mostly writes that word in lower case; so ``Tom`` is a
+name there and ``The`` is not.
 
 Only windows that may belong to an item leave the first pass over the
 documents.  A bitmap of fixed size tells which ones; it depends on the
@@ -18,7 +21,7 @@ benchmark alone, and false alarms end in the join.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -38,7 +41,7 @@ UNITS = frozenset(
 )
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 BREAK, CAPITAL, MEASURE, DIGITS = 4, 5, 6, 7  # the last three bits of a token's code; 0 for ordinary words
-WINDOW_SCHEMA = "{} {}, window long, place long, slots array<long>"
+WINDOW_SCHEMA = "{} {}, window long, place long, slots array<long>, before array<long>, after array<long>"
 
 
 def benchmark_leaks(
@@ -57,27 +60,35 @@ def benchmark_leaks(
     ``matched`` of the item's ``windows`` occur in the document; ``reworded``
     tells that a number, name or unit differs.  ``run`` consecutive words of an
     item are a leak whatever their share.  Documents that leak nothing
-    have no row.  Items of fewer than ``words`` words, and NULL texts or ids,
-    match nothing.  Repeated rows add nothing.
+    have no row.  Items of fewer than ``words`` words are one window and match only
+    with the same words.  Items without words, and NULL texts or ids, match
+    nothing.  Repeated rows add nothing.
     """
     items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).cast("string").alias("text"))
-    items = working_table(_windows(items.where("item_id IS NOT NULL"), "item_id", words).distinct(), "leaks-items")
+    items = items.where("item_id IS NOT NULL")
+    uses = items.select("text").mapInArrow(_word_uses, "word long, lower int")
+    ordinary = _bitmap(uses.groupBy("word").agg(F.sum("lower").alias("lower")).where("lower > 0"), "word")
+    items = working_table(_windows(items, "item_id", words, ordinary).distinct(), "leaks-items")
     sizes = items.groupBy("item_id").agg(
         F.count_distinct("window").alias("windows"), (F.max("place") + words).alias("item_words")
     )
-    place = F.pmod("window", F.lit(BITS))
-    bits = items.groupBy((place / 64).cast("long").alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")
-    )
-    bitmap = np.zeros(BITS // 64, np.int64)
-    for cell, value in bits.collect():  # at most BITS / 64 rows
-        bitmap[cell] = value
+    short = [row[0] for row in items.where("place < 0").select(-F.col("place")).distinct().collect()]  # below ``words``
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    found = _windows(texts.where("doc_id IS NOT NULL"), "doc_id", words, bitmap)
-    item_windows = items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    matches = working_table(found.join(item_windows, "window").select("*", shift), "leaks-matches")
+    found = _windows(texts.where("doc_id IS NOT NULL"), "doc_id", words, ordinary, _bitmap(items, "window"), short)
+    item_windows = items.withColumnsRenamed({name: f"item_{name}" for name in ("place", "slots", "before", "after")})
+    matches = found.join(item_windows, "window").select(
+        "doc_id",
+        "item_id",
+        "window",
+        "item_place",
+        "slots",
+        "item_slots",
+        (F.col("place") - F.col("item_place")).alias("shift"),
+        _begins_with("before", "item_before").alias("same_before"),
+        _begins_with("after", "item_after").alias("same_after"),
+    )
+    matches = working_table(matches, "leaks-matches")
     passage = ["doc_id", "item_id", "shift"]
     # names by their mark; NULL for numbers and units, which the counts leave out
     ours, theirs = (F.when(F.col(c).bitwiseAND(7) == int(NAME), F.col(c)) for c in ("item_slots", "slots"))
@@ -101,7 +112,7 @@ def benchmark_leaks(
         (F.col("share") >= share)
         | (_covered("places.item_place", words) >= share * F.col("item_words"))
         | (_longest_run("places") + words - 1 >= run)
-        | ((F.col("matched") >= F.col("windows") - words) & (F.col("share") >= 0.5))
+        | _one_word_changed(words)
     )
     return (
         sound.groupBy("doc_id", "item_id")
@@ -109,6 +120,8 @@ def benchmark_leaks(
             F.count_distinct("window").alias("matched"),
             F.min(F.coalesce("reworded", F.lit(False))).alias("reworded"),
             places.alias("places"),
+            F.min(F.struct("item_place", (~F.col("same_before")).alias("other_before"))).alias("first"),
+            F.max(F.struct("item_place", "same_after")).alias("last"),
         )
         .join(sizes, "item_id")
         .withColumn("share", F.col("matched") / F.col("windows"))
@@ -117,6 +130,44 @@ def benchmark_leaks(
     )
 
 
+def _bitmap(codes: DataFrame, column: str) -> np.ndarray:
+    """One bit for each remainder of the ``column`` by ``BITS``."""
+    place = F.pmod(column, F.lit(BITS))
+    bits = codes.groupBy((place / 64).cast("long").alias("cell")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")
+    )
+    bitmap = np.zeros(BITS // 64, np.int64)
+    for cell, value in bits.collect():  # at most BITS / 64 rows
+        bitmap[cell] = value
+    return bitmap
+
+
+def _holds(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    bit = codes & (BITS - 1)
+    return (bitmap[bit >> 6] >> (bit & 63) & 1).astype(bool)
+
+
+def _begins_with(words: str, start: str) -> Column:
+    return F.slice(words, 1, F.size(start)) == F.col(start)
+
+
+def _one_word_changed(words: int) -> Column:
+    """Whether the windows without a match are just those that one changed word touches.
+
+    Where the changed word is so near an end of the item that no window fits
+    beyond it, the words there must be the same too.
+    """
+    first, last = F.col("first.item_place"), F.col("last.item_place")
+    final = F.col("item_words") - words
+    found = F.size(F.array_distinct("places.item_place"))
+    at_start, at_end, gapless = first == 0, last == final, found == last - first + 1
+    return (
+        (at_start & at_end & (found >= final + 1 - words))
+        | (at_end & gapless & (first <= words) & ~F.col("first.other_before"))
+        | (at_start & gapless & (last >= final - words) & F.col("last.same_after"))
+    )
+
+
 def _covered(places: str, words: int) -> Column:
     """Number of item words in the windows that begin at ``places``."""
     none = F.lit(0).cast("long")
@@ -144,9 +195,23 @@ def _longest_run(places: str) -> Column:
     return F.aggregate(places, start, further, lambda seen: seen["longest"])
 
 
-def _windows(texts: DataFrame, key: str, words: int, bitmap: np.ndarray | None = None) -> DataFrame:
+def _windows(
+    texts: DataFrame,
+    key: str,
+    words: int,
+    ordinary: np.ndarray,
+    wanted: np.ndarray | None = None,
+    short: Sequence[int] | None = None,
+) -> DataFrame:
+    """Windows of all texts; with ``wanted``, those in this bitmap, and windows of the ``short`` lengths too.
+
+    Without, a text of fewer than ``words`` words is a window by itself.  The
+    place of a short window is its length, negated.  ``before`` and ``after`` are
+    the words next to the window, nearest first, leaving out the adjacent one.
+    """
     kind = texts.schema[key].dataType.simpleString()
-    return texts.mapInArrow(partial(_found, words=words, bitmap=bitmap), WINDOW_SCHEMA.format(key, kind))
+    find = partial(_found, words=words, ordinary=ordinary, wanted=wanted, short=short)
+    return texts.mapInArrow(find, WINDOW_SCHEMA.format(key, kind))
 
 
 def _token_code(token: str) -> int:
@@ -167,47 +232,81 @@ def _chunk_codes(chunk: str) -> bytes:
     return b"".join([_token_code(token).to_bytes(8, "little") for token in tokens])
 
 
-def templates(texts: list[str | None], codes: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of all templates: number of their text, code, and value behind the placeholder (0 for plain words).
-
-    The last three bits of a value are its placeholder's number.
-    A name is a capitalised word that doesn't begin a sentence; a unit follows
-    a number.
-    """
+def _tokens(texts: list[str | None], codes: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens: number of their text, code without its kind, and kind.  A break precedes each text."""
     start = np.uint64(BREAK).tobytes()
     parts = [start + b"".join(map(codes.__getitem__, (text or "").replace("\n", " . ").split())) for text in texts]
     raw = np.frombuffer(b"".join(parts), np.uint64)
     owners = np.repeat(np.arange(len(parts)), [len(part) // 8 for part in parts])
-    kinds = (raw & np.uint64(7)).astype(np.uint8)
+    return owners, raw & ~np.uint64(7), (raw & np.uint64(7)).astype(np.uint8)
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with 1 where they are in lower case and -1 where they are capitalised within a sentence."""
+    codes = Remembered(_chunk_codes)
+    for batch in small_batches(batches, limit=1 << 20):
+        _, raw, kinds = _tokens(batch["text"].to_pylist(), codes)
+        uses = (kinds == 0).astype(np.int32)
+        uses[1:] -= (kinds[1:] == CAPITAL) & (kinds[:-1] != BREAK)
+        words = (raw >> np.uint64(3)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(words[uses != 0]), pa.array(uses[uses != 0])], ["word", "lower"])
+
+
+def templates(
+    texts: list[str | None], codes: Remembered, ordinary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all templates: number of their text, code, value behind the placeholder (0 for plain words), own code.
+
+    The last three bits of a value are its placeholder's number.  A unit
+    follows a number.  A word that begins a sentence is no name if it is among
+    the ``ordinary`` ones.
+    """
+    owners, raw, kinds = _tokens(texts, codes)
     number, name, unit = kinds == DIGITS, kinds == CAPITAL, kinds == MEASURE
-    name[1:] &= kinds[:-1] != BREAK
+    begins = np.flatnonzero(name[1:] & (kinds[:-1] == BREAK)) + 1
+    name[begins] = ~_holds(ordinary, (raw[begins] >> np.uint64(3)).view(np.int64))
     unit[1:] &= number[:-1]
-    raw = raw & ~np.uint64(7)
-    values = np.zeros_like(raw)
+    template, values = raw.copy(), np.zeros_like(raw)
     for slots, placeholder in ((number, NUMBER), (name, NAME), (unit, UNIT)):
         values[slots] = raw[slots] | placeholder
-        raw[slots] = placeholder
+        template[slots] = placeholder
     words = kinds != BREAK
-    return owners[words], raw[words], values[words]
+    return owners[words], template[words], values[words], raw[words]
 
 
-def _found(batches: Iterator[pa.RecordBatch], words: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _found(
+    batches: Iterator[pa.RecordBatch],
+    words: int,
+    ordinary: np.ndarray,
+    wanted: np.ndarray | None,
+    short: Sequence[int] | None,
+) -> Iterator[pa.RecordBatch]:
     codes = Remembered(_chunk_codes)
     for batch in small_batches(batches, limit=1 << 20):
-        owners, template, values = templates(batch["text"].to_pylist(), codes)
-        if len(template) < words:
-            continue
-        hashes = shingle_codes(template, words).view(np.int64)
-        within = owners[: len(hashes)] == owners[words - 1 :]
-        if bitmap is not None:
-            bit = hashes & (BITS - 1)
-            within &= (bitmap[bit >> 6] >> (bit & 63) & 1).astype(bool)
-        at = np.flatnonzero(within)
-        slots = [[int(v) for v in values[k : k + words].view(np.int64) if v] for k in at]
-        columns = [
-            batch[0].take(pa.array(owners[at])),
-            pa.array(hashes[at]),
-            pa.array(at - np.searchsorted(owners, owners[at])),
-            pa.array(slots, pa.list_(pa.int64())),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, [batch.schema.names[0], "window", "place", "slots"])
+        owners, template, values, plain = templates(batch["text"].to_pylist(), codes, ordinary)
+        starts = np.searchsorted(owners, np.arange(len(batch) + 1))
+        template, values = template.view(np.int64), values.view(np.int64)
+        for width in [words, *(range(1, words) if short is None else short)]:
+            if len(owners) < width:
+                continue
+            coded = template.view(np.uint64) if width == words else plain
+            hashes = shingle_codes(coded, width).view(np.int64)
+            within = owners[: len(hashes)] == owners[width - 1 :]
+            if wanted is not None:
+                within &= _holds(wanted, hashes)
+            elif width < words:
+                within &= np.diff(starts)[owners[: len(hashes)]] == width
+            at = np.flatnonzero(within)
+            first, end = starts[owners[at]], starts[owners[at] + 1]
+            if width == words:
+                places = at - first
+                slots = [values[k : k + words][values[k : k + words] != 0] for k in at]
+                before = [template[max(a, k - words) : max(a, k - 1)][::-1] for k, a in zip(at, first, strict=True)]
+                after = [template[k + words + 1 : min(b, k + 2 * words)] for k, b in zip(at, end, strict=True)]
+            else:
+                places = np.full(len(at), -width)
+                slots = before = after = [[]] * len(at)
+            lists = [pa.array(numbers, pa.list_(pa.int64())) for numbers in (slots, before, after)]
+            columns = [batch[0].take(pa.array(owners[at])), pa.array(hashes[at]), pa.array(places), *lists]
+            names = [batch.schema.names[0], "window", "place", "slots", "before", "after"]
+            yield pa.RecordBatch.from_arrays(columns, names)
