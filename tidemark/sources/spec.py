@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -27,6 +28,7 @@ def schema_of(spec: str) -> StructType:
             "date": DateType(),
             "timestamp": TimestampType(),
             "boolean": BooleanType(),
+            "int": IntegerType(),
             "long": LongType(),
         }[kind]
         fields.append(StructField(name, dtype, True))
