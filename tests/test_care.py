@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -13,12 +13,14 @@ from tests.frames import duckdb_frame, normalized_rows, spark_rows
 from tests.test_streaming import _split_feed
 from tidemark.operators.anonymity import coarsening_levels
 from tidemark.plans import care, care_sql
+from tidemark.plans.model import CLAIMS, MEMBERS
 from tidemark.streaming import alerts
 
 CASES = {
     "episodes": (care.episodes_of_care, care_sql.EPISODES_OF_CARE),
     "cost index": (care.provider_cost_index, care_sql.PROVIDER_COST_INDEX),
     "release": (care.anonymous_claims_release, care_sql.ANONYMOUS_CLAIMS_RELEASE),
+    "no member": (alerts.claims_awaiting_member_alert, care_sql.CLAIMS_AWAITING_MEMBER_ALERT),
     "undecided": (alerts.undecided_claims_alert, care_sql.UNDECIDED_CLAIMS_ALERT),
 }
 
@@ -70,3 +72,26 @@ def test_alerts_come_once_however_the_stream_is_cut(spark, scratch_dir):
             shutil.copy2(path, landing)
         found = alerts.alert_on_undecided_claims(spark, landing, root, file_glob="claims_*.parquet", files_per_trigger=1)
     assert_nearly_same(found, care_sql.UNDECIDED_CLAIMS_ALERT)
+
+
+def test_a_claim_without_member_alerts_once_across_restarts(spark, scratch_dir):
+    """Made-up arrivals in two runs: A's member comes in time, B's too late, C's never, D's before the claim."""
+    landing, start = os.path.join(scratch_dir, "landing"), datetime(2024, 1, 1)
+
+    def deliver(spec, rows):
+        rows = [{**values, "received_at": start + timedelta(day), "source_file": f"{day}.csv"} for day, values in rows]
+        spark.createDataFrame(rows, spec.feed_schema).write.mode("append").parquet(f"{landing}/{spec.feed_table}.parquet")
+
+    def run():
+        found = alerts.alert_on_claims_without_member(spark, landing, os.path.join(scratch_dir, "alerts")).collect()
+        return sorted((row.claim_id, (row.first_received_at - start).days) for row in found)
+
+    deliver(MEMBERS, [(0, {"member_id": "D"}), (0, {"member_id": None})])
+    deliver(CLAIMS, [(day, {"claim_id": f"c{member}", "member_id": member}) for day, member in enumerate("ABCD", 1)])
+    assert run() == []
+    deliver(MEMBERS, [(31, {"member_id": "A"}), (33, {"member_id": "B"})])
+    assert run() == [("cB", 2)]
+    deliver(CLAIMS, [(90, {"claim_id": f"c{member}", "member_id": member}) for member in "ABCD"])
+    assert run() == [("cB", 2), ("cC", 3)]
+    deliver(CLAIMS, [(200, {"claim_id": "cC", "member_id": "C"})])
+    assert run() == [("cB", 2), ("cC", 3)]

@@ -63,3 +63,17 @@ SELECT claim_id, since AS pending_since, since + INTERVAL 30 DAY AS alert_due_at
 FROM waits
 WHERE since + INTERVAL 30 DAY < (SELECT max(received_at) FROM claim_feed)
   AND (decided IS NULL OR decided > since + INTERVAL 30 DAY)"""
+
+
+CLAIMS_AWAITING_MEMBER_ALERT = """WITH pairs AS (
+  SELECT claim_id, member_id, min(received_at) AS first_received_at
+  FROM claim_feed WHERE claim_id IS NOT NULL AND member_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, first_received_at + INTERVAL 30 DAY AS alert_due_at
+FROM pairs p
+WHERE first_received_at + INTERVAL 30 DAY
+      < greatest((SELECT max(received_at) FROM claim_feed), (SELECT max(received_at) FROM member_feed))
+  AND NOT EXISTS (
+    SELECT 1 FROM member_feed m
+    WHERE m.member_id = p.member_id AND m.received_at <= p.first_received_at + INTERVAL 30 DAY
+  )"""
