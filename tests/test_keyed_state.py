@@ -190,3 +190,17 @@ def test_file_audit_outcomes_add_up(spark):
         assert r["updated_count"] == counts["update"]
         assert r["unchanged_count"] == counts["unchanged"]
         assert r["quarantined_count"] == counts["quarantined"]
+
+
+def test_lines_are_moved_once_and_without_their_fingerprints(spark):
+    columns = ["id", "amount"]
+    rows = spark.createDataFrame(
+        [("a", -0.0, "f1", 1), ("a", 0.0, "f2", 1), ("a", 2.0, "f3", 2), ("b", 1.0, "f1", 1), ("b", 3.0, "f1", 1), (None, 1.0, "f1", 1)],
+        "id string, amount double, source_file string, day int",
+    ).selectExpr("id", "amount", "source_file", "timestamp_seconds(day) AS received_at")
+    table = ks.keyed_upsert_if_changed(None, ks.stamp_lineage(rows, columns, "t"), "id", columns, "t")
+    assert {(r["id"], r["amount"], r["source_file"]) for r in table.collect()} == {("a", 2.0, "f3"), (None, 1.0, "f1")}
+    plan = table._jdf.queryExecution().executedPlan().toString().split("Final Plan")[-1].split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    moved = plan[plan.index("Exchange hashpartitioning"):]
+    assert " AS record_hash" not in moved
