@@ -7,6 +7,7 @@ import hashlib
 
 import pytest
 
+from tidemark.operators.conform import Dimension, enrich, fits_broadcast
 from tidemark.plans import claims as C
 from tidemark.plans.analytics import mask_member_claims
 from tidemark.plans.model import CLAIMS, MEMBERS, PROVIDERS
@@ -93,3 +94,17 @@ def test_salted_enrichment_equals_plain_join(spark):
     plain = C.build_member_claims(claims, members, providers)
     salted = C.build_member_claims(claims, members, providers, hot_providers=hot, hot_members=["M-none"])
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_facts_stay_in_place_for_a_small_dimension(spark):
+    facts = spark.range(100).selectExpr("id", "nullif(id % 3, 2) AS k")
+    names = spark.createDataFrame([(0, "zero"), (5, "five")], "k long, name string").repartition(3)
+    assert fits_broadcast(names)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = enrich(facts, [Dimension(names, "k", (0,), small=True)], spread_by="id")
+        assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+        assert out.count() == 100 and out.where("name = 'zero'").count() == 34 and out.where("name IS NULL").count() == 66
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

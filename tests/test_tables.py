@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
@@ -38,3 +39,13 @@ def test_pending_set_accumulates_and_acknowledges(spark, scratch_dir):
     pending.acknowledge(read)
     assert [r[0] for r in pending.pending("gold").collect()] == [MAR]
     assert pending.pending("metrics").count() == 0
+
+
+def test_a_materialised_frame_is_stored_compressed(spark):
+    rows = spark.range(200_000).selectExpr("id", "concat('landing/claims/', id % 7) AS file", "CAST(NULL AS date) AS day")
+    stored = T.materialize(rows)
+    files = stored.inputFiles()
+    assert sum(os.path.getsize(unquote(urlparse(name).path)) for name in files) < 2_000_000
+    assert stored.dtypes == rows.dtypes
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 200_000
+    assert T.materialize(rows.where("false")).isEmpty()
