@@ -88,6 +88,8 @@ def release_claims(claims: DataFrame, folder: str, k: int = 5) -> None:
     year = F.year("date_of_birth")
     claims = claims.withColumns({"birth_year": year, "birth_decade": F.floor(year / 10).cast("int") * 10})
     combination = ["birth_year", "birth_decade", "member_state", "plan_id"]
+    copied = [name for name in RELEASE_SCHEMA.names if name in claims.columns and name not in combination]
+    claims = T.materialize(claims.select("member_id", *combination, *copied))  # read twice below
     groups = (
         claims.groupBy("member_id", *combination)
         .agg(F.count(F.lit(1)).alias("claims"))
