@@ -204,7 +204,7 @@ def file_load_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
         F.count_if(F.col("claim_id").isNull()).alias("null_key_count"),
     )
     distinct_lines = (
-        stamped.groupBy("source_file", "ingested_at", "record_hash", *CLAIMS.columns)
+        stamped.groupBy("source_file", "ingested_at", *CLAIMS.columns)
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("distinct_lines"))
