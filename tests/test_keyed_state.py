@@ -204,3 +204,19 @@ def test_lines_are_moved_once_and_without_their_fingerprints(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     moved = plan[plan.index("Exchange hashpartitioning"):]
     assert " AS record_hash" not in moved
+
+
+def test_stored_fingerprints_are_moved_only_where_they_differ(spark):
+    columns = ["id", "amount"]
+
+    def stamped(*rows):
+        feed = spark.createDataFrame(rows, "id string, amount double, source_file string, day int")
+        return ks.stamp_lineage(feed.selectExpr("id", "amount", "source_file", "timestamp_seconds(day) AS received_at"), columns, "t")
+
+    stored = ks.keyed_upsert_if_changed(None, stamped(("a", -0.0, "f1", 1), ("b", 1.0, "f1", 1)), "id", columns, "t").localCheckpoint()
+    repeated = stamped(("a", -0.0, "f2", 2), ("b", 1.0, "f2", 2))
+    table = ks.keyed_upsert_if_changed(stored, repeated, "id", columns, "t")
+    assert sorted(table.collect()) == sorted(stored.collect())
+    plan = table._jdf.queryExecution().executedPlan().toString().split("Final Plan")[-1].split("Initial Plan")[0]
+    moved = plan[plan.index("Exchange hashpartitioning"):]
+    assert "record_hash" in moved and "sha2(" in moved  # compared before they are moved
