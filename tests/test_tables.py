@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -49,3 +50,30 @@ def test_a_materialised_frame_is_stored_compressed(spark):
     assert stored.dtypes == rows.dtypes
     assert stored.exceptAll(rows).isEmpty() and stored.count() == 200_000
     assert T.materialize(rows.where("false")).isEmpty()
+
+
+def _shuffle_files(spark) -> int:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(k).getName().startswith("shuffle_") for k in range(files.size()))
+
+
+def test_a_job_leaves_neither_steps_nor_shuffles(spark, scratch_dir):
+    steps = []
+
+    @T.removes_steps
+    def job(spark, path):
+        rows = T.materialize(spark.range(1000).repartition("id"))
+        steps.extend(rows.inputFiles())
+        T.write_table(rows.repartition("id"), path)
+
+    spark._jvm.System.gc()
+    before = _shuffle_files(spark)
+    path = os.path.join(scratch_dir, "t")
+    job(spark, path)
+    until = time.monotonic() + 10
+    while _shuffle_files(spark) > before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert _shuffle_files(spark) <= before
+    assert steps and not any(os.path.exists(unquote(urlparse(name).path)) for name in steps)
+    assert spark.read.parquet(path).count() == 1000
+    assert T.materialize(spark.range(3)).count() == 3  # outside of jobs copies stay
