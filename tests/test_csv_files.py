@@ -41,6 +41,7 @@ def test_files_hold_every_value(spark, scratch_dir):
     rows = deliveries(spark)["members"]
     write_csv_files(rows, scratch_dir, MEMBERS)
     found = read_csv_files(spark, scratch_dir, MEMBERS)
+    assert all(name.endswith(".csv.gz") for name in found.inputFiles())
     assert found.select("source_file").distinct().count() == rows.select("source_file").distinct().count()
     columns = [*MEMBERS.columns, "received_at"]
     assert sorted(found.select(columns).collect(), key=str) == sorted(rows.select(columns).collect(), key=str)
