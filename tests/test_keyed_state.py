@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tests.conftest import data_dir
 from tidemark.operators import keyed_state as ks
 from tidemark.plans.bronze import bronze_table, stamped_feed
+from tidemark.plans.jobs import LayerStore, ingest_bronze
 from tidemark.plans.model import CLAIMS, MEMBERS, PROVIDERS
 
 
@@ -220,3 +222,17 @@ def test_stored_fingerprints_are_moved_only_where_they_differ(spark):
     plan = table._jdf.queryExecution().executedPlan().toString().split("Final Plan")[-1].split("Initial Plan")[0]
     moved = plan[plan.index("Exchange hashpartitioning"):]
     assert "record_hash" in moved and "sha2(" in moved  # compared before they are moved
+
+
+def test_stored_tables_keep_only_fingerprints_that_differ(spark, scratch_dir):
+    store = LayerStore(scratch_dir, key_buckets=2)
+    day = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # made-up claims
+    claims = [(key, "M1", "P1", "2024-01-01", "A1", "1", billed, 5.0, "paid", "f1", day) for key, billed in (("C1", 9.0), ("C2", -0.0))]
+    columns = [f"{field.name} {field.dataType.simpleString()}" for field in CLAIMS.schema]
+    rows = spark.createDataFrame(claims, ", ".join([*columns, "source_file string", "received_at timestamp"]))
+    ingest_bronze(spark, store, CLAIMS, rows)
+    want = {row.claim_id: row.record_hash for row in ks.stamp_lineage(rows, CLAIMS.columns, CLAIMS.name).collect()}
+    assert {row.claim_id: row.record_hash for row in store.read_bronze(spark, CLAIMS).collect()} == want
+    stored = spark.read.parquet(store.bronze(CLAIMS)).collect()
+    assert {row.claim_id: row.record_hash for row in stored} == {"C1": None, "C2": want["C2"]}
