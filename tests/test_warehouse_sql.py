@@ -27,3 +27,16 @@ def test_sql_forms_equal_dataframe_forms(spark):
         "claim_month", F.to_utc_timestamp(F.col("claim_month").cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
     )
     _same(warehouse.sql_member_claims(spark, folder), enriched)
+
+
+def test_sql_enrichment_leaves_claims_in_place_for_few_providers(spark, monkeypatch):
+    """One provider may carry a tenth of all claims, so its claims shouldn't be shuffled to one task."""
+    monkeypatch.setattr(warehouse, "fits_broadcast", lambda rows: few)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for few, joins in ((True, 1), (False, 0)):
+            plan = warehouse.sql_member_claims(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("BroadcastHashJoin") == joins
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

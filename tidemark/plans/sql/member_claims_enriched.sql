@@ -1,6 +1,6 @@
 -- Silver enrichment over the bronze views: valid claims joined to members and
 -- providers.  claim_month is the timestamp of midnight UTC on the first day of
--- the service month.
+-- the service month.  The hint keeps claims where they are while providers are few.
 WITH claims AS (
   SELECT claim_id, member_id, provider_id,
          CASE WHEN trim(service_date) RLIKE '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$'
@@ -26,7 +26,8 @@ providers AS (
          ingested_at AS provider_touched_at
   FROM bronze_providers WHERE provider_id IS NOT NULL
 )
-SELECT c.claim_id, c.member_id, m.member_name, m.date_of_birth, m.gender, m.member_city,
+SELECT /*+ BROADCAST(p) */
+       c.claim_id, c.member_id, m.member_name, m.date_of_birth, m.gender, m.member_city,
        m.member_state, m.plan_id, c.provider_id, p.provider_name, p.provider_specialty, p.npi,
        p.provider_city, p.provider_state, c.service_date,
        make_timestamp(year(c.service_date), month(c.service_date), 1, 0, 0, 0, 'UTC') AS claim_month,

@@ -12,7 +12,12 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.conform import fits_broadcast
 from tidemark.plans import reports
+from tidemark.plans.model import PROVIDERS
+from tidemark.sources.feeds import read_feed
+
+BROADCAST_PROVIDERS = "/*+ BROADCAST(p) */"
 
 
 def statement(name: str) -> str:
@@ -32,7 +37,10 @@ def register_silver_view(spark: SparkSession, feed_dir: str) -> None:
 def sql_member_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The silver enrichment as one SQL statement over the bronze views."""
     register_bronze_views(spark, feed_dir)
-    return spark.sql(statement("member_claims_enriched"))
+    enriched = statement("member_claims_enriched")
+    if not fits_broadcast(read_feed(spark, feed_dir, PROVIDERS)):
+        enriched = enriched.replace(BROADCAST_PROVIDERS, "")
+    return spark.sql(enriched)
 
 
 def sql_claim_quality_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
